@@ -1,72 +1,87 @@
-"""Sunrise and sunset as column arithmetic.
+"""Sunrise and sunset for (date, latitude, longitude) rows.
 
 The NOAA solar-position equations (after Meeus, *Astronomical Algorithms*),
-evaluated for 00:00 UTC of a date. Longitude is positive east. Everything is
-built-in maths, so the work stays inside whole-stage code generation.
+evaluated for 00:00 UTC of the date; longitude is positive east. They run as
+an Arrow-batched NumPy function over the distinct (camera, day) rows, which
+are few next to the frames. Marking it nondeterministic keeps the optimizer
+from copying the whole equation tree into every filter on its result.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Zenith of the sun's centre at rise and set, with standard refraction (degrees).
 ZENITH = 90.833
+# Julian day number of 1970-01-01 00:00 UTC.
+UNIX_EPOCH_JD = 2440587.5
 
 
-def _sin(deg: Column) -> Column:
-    return F.sin(F.radians(deg))
+def sun_event_seconds(days: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sunrise, sunset) as epoch seconds floored to the second; NaN in polar day or night.
 
-
-def _cos(deg: Column) -> Column:
-    return F.cos(F.radians(deg))
-
-
-def sun_event_minutes(day: Column, lat: Column, lon: Column) -> tuple[Column, Column]:
-    """(sunrise, sunset) in minutes after 00:00 UTC of ``day``; null in polar day or night."""
-    jd = F.unix_date(day).cast("double") + F.lit(2440587.5)
-    t = (jd + 0.5 - lon / 360.0 - 2451545.0) / 36525.0
-    mean_long = F.lit(280.46646) + t * (F.lit(36000.76983) + t * 0.0003032)
-    anomaly = F.lit(357.52911) + t * (F.lit(35999.05029) - t * 0.0001537)
-    ecc = F.lit(0.016708634) - t * 0.000042037
-    omega = F.lit(125.04) - t * 1934.136
+    ``days`` counts days since 1970-01-01.
+    """
+    rad = np.radians
+    t = (days + UNIX_EPOCH_JD + 0.5 - lon / 360.0 - 2451545.0) / 36525.0
+    mean_long = 280.46646 + t * (36000.76983 + t * 0.0003032)
+    anomaly = 357.52911 + t * (35999.05029 - t * 0.0001537)
+    ecc = 0.016708634 - t * 0.000042037
+    omega = 125.04 - t * 1934.136
     app_long = (
         mean_long
-        + (F.lit(1.914602) - t * 0.004817) * _sin(anomaly)
-        + F.lit(0.019993) * _sin(anomaly * 2)
-        + F.lit(0.000289) * _sin(anomaly * 3)
+        + (1.914602 - t * 0.004817) * np.sin(rad(anomaly))
+        + 0.019993 * np.sin(rad(2 * anomaly))
+        + 0.000289 * np.sin(rad(3 * anomaly))
         - 0.00569
-        - F.lit(0.00478) * _sin(omega)
+        - 0.00478 * np.sin(rad(omega))
     )
-    obliq = F.lit(23.439291) - t * 0.0130042 + F.lit(0.00256) * _cos(omega)
-    decl = F.asin(_sin(obliq) * _sin(app_long))
-    y = F.pow(F.tan(F.radians(obliq / 2)), 2)
+    obliq = 23.439291 - t * 0.0130042 + 0.00256 * np.cos(rad(omega))
+    decl = np.arcsin(np.sin(rad(obliq)) * np.sin(rad(app_long)))
+    y = np.tan(rad(obliq / 2)) ** 2
     eq_time = 4 * math.degrees(1) * (
-        y * _sin(mean_long * 2)
-        - 2 * ecc * _sin(anomaly)
-        + 4 * ecc * y * _sin(anomaly) * _cos(mean_long * 2)
-        - y * y * _sin(mean_long * 4) / 2
-        - 1.25 * ecc * ecc * _sin(anomaly * 2)
+        y * np.sin(rad(2 * mean_long))
+        - 2 * ecc * np.sin(rad(anomaly))
+        + 4 * ecc * y * np.sin(rad(anomaly)) * np.cos(rad(2 * mean_long))
+        - y * y * np.sin(rad(4 * mean_long)) / 2
+        - 1.25 * ecc * ecc * np.sin(rad(2 * anomaly))
     )
-    cos_h = (F.lit(math.cos(math.radians(ZENITH))) - _sin(lat) * F.sin(decl)) / (
-        _cos(lat) * F.cos(decl)
-    )
-    hour_angle = F.when((cos_h >= -1) & (cos_h <= 1), F.degrees(F.acos(cos_h)))
-    rise = F.lit(720.0) - 4 * (lon + hour_angle) - eq_time
-    sets = F.lit(720.0) - 4 * (lon - hour_angle) - eq_time
-    return rise, sets
+    cos_h = (math.cos(math.radians(ZENITH)) - np.sin(rad(lat)) * np.sin(decl)) / (np.cos(rad(lat)) * np.cos(decl))
+    with np.errstate(invalid="ignore"):
+        hour_angle = np.where((cos_h >= -1) & (cos_h <= 1), np.degrees(np.arccos(np.clip(cos_h, -1, 1))), np.nan)
+    rise = 720.0 - 4 * (lon + hour_angle) - eq_time
+    sets = 720.0 - 4 * (lon - hour_angle) - eq_time
+    base = days * 86400.0
+    return base + np.floor(rise * 60), base + np.floor(sets * 60)
+
 
+_EVENTS = T.StructType([T.StructField("rise_s", T.LongType()), T.StructField("set_s", T.LongType())])
 
-def minutes_to_instant(day: Column, minutes: Column) -> Column:
-    """00:00 UTC of ``day`` plus ``minutes``, floored to the second, as TIMESTAMP."""
-    return F.timestamp_seconds(
-        F.unix_date(day).cast("long") * 86400 + F.floor(minutes * 60).cast("long")
+
+def _events(days: pd.Series, lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+    rise, sets = sun_event_seconds(
+        days.to_numpy(dtype=float), lat.to_numpy(dtype=float), lon.to_numpy(dtype=float)
     )
+    return pd.DataFrame({"rise_s": pd.array(rise, dtype="Int64"), "set_s": pd.array(sets, dtype="Int64")})
+
+
+_events_udf = F.pandas_udf(_events, _EVENTS).asNondeterministic()
+
+
+def sun_events(day: Column, lat: Column, lon: Column) -> Column:
+    """A struct (rise_s, set_s) of epoch seconds for each row."""
+    return _events_udf(F.unix_date(day).cast("long"), lat.cast("double"), lon.cast("double"))
 
 
-def sun_times(day: Column, lat: Column, lon: Column) -> tuple[Column, Column]:
-    """(sunrise, sunset) UTC instants floored to the second."""
-    rise, sets = sun_event_minutes(day, lat, lon)
-    return minutes_to_instant(day, rise), minutes_to_instant(day, sets)
+def with_sun_times(df: DataFrame, day: str, lat: str, lon: str, rise: str = "sunrise", sets: str = "sunset") -> DataFrame:
+    """Add sunrise and sunset as UTC instants floored to the second (null in polar day or night)."""
+    staged = df.withColumn("_sun", sun_events(F.col(day), F.col(lat), F.col(lon)))
+    return staged.withColumns(
+        {rise: F.timestamp_seconds(F.col("_sun.rise_s")), sets: F.timestamp_seconds(F.col("_sun.set_s"))}
+    ).drop("_sun")
