@@ -182,3 +182,24 @@ def camera_start_view(spark: SparkSession, root: str, as_of: str = START_AS_OF,
     Reads frame metadata only.
     """
     return ops.start_view(_frames(spark, root, tz), _sites(spark, root), as_of, tz)
+
+
+def decode_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Format, size and decodability of every stored frame."""
+    from telemark.operators import imaging
+
+    return imaging.decode_frames(_images(spark, root))
+
+
+def thumbnails(spark: SparkSession, root: str) -> DataFrame:
+    """Inline JPEG thumbnails of the whole archive."""
+    from telemark.operators import imaging
+
+    return imaging.thumbnails(_images(spark, root))
+
+
+def frame_payload_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per camera counts of missing, empty, decodable and broken payloads."""
+    from telemark.operators import imaging
+
+    return imaging.payload_audit(_images(spark, root))
