@@ -38,3 +38,21 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for tables that jobs write."""
     return "/".join([shared_dir(spark), WORK_SUBDIR, *parts])
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (used to record committed batches)."""
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath, True).close()
