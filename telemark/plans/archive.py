@@ -203,3 +203,39 @@ def frame_payload_audit(spark: SparkSession, root: str) -> DataFrame:
     from telemark.operators import imaging
 
     return imaging.payload_audit(_images(spark, root))
+
+
+# Frames and payload bytes per camera within one local day; the payload column is a parameter.
+FRAMES_IN_RANGE = """
+SELECT source,
+       count(*) AS frames,
+       count(IDENTIFIER(:image_col)) AS with_payload,
+       coalesce(sum(octet_length(IDENTIFIER(:image_col))), 0) AS payload_bytes,
+       min(timestamp) AS first_ts,
+       max(timestamp) AS last_ts
+FROM {images}
+WHERE timestamp >= :lo AND timestamp < :hi
+GROUP BY source
+"""
+
+
+def named_parameter_query(
+    spark: SparkSession,
+    root: str,
+    statement: str = FRAMES_IN_RANGE,
+    params: dict | None = None,
+    day: str = BROWSE_DAY,
+    image_col: str = "image_data",
+    tz: str = DEFAULT_TZ,
+) -> DataFrame:
+    """Caller SQL with named values over the fact tables; by default frames per camera in one local day."""
+    import datetime as dt
+
+    from telemark.functions.localtime import local_day_bounds
+    from telemark.sources.sql import run_query
+
+    use_utc(spark)
+    if params is None:
+        lo, hi = local_day_bounds(dt.date.fromisoformat(day), tz)
+        params = {"lo": lo, "hi": hi, "image_col": image_col}
+    return run_query(spark, root, statement, params)

@@ -185,3 +185,24 @@ def dwell_zone_totals(spark: SparkSession, root: str, min_seconds: float = zones
 def place_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Each vehicle's recurring parking places."""
     return zones.place_clusters(_intervals(spark, root))
+
+
+def read_source_table(
+    spark: SparkSession,
+    root: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+    num_partitions: int = 64,
+) -> DataFrame:
+    """The stored GPS fixes, exactly as stored, with their declared types.
+
+    With ``url`` the table is read from that SQL store over JDBC in parallel
+    ranges of ``seq`` (credentials only from ``properties``); otherwise from
+    the Parquet files below ``root``, whose file splits are read in parallel.
+    """
+    from telemark.sources.jdbc import read_ranges
+
+    use_utc(spark)
+    if url:
+        return read_ranges(spark, url, "vehicle_telemetry", "seq", num_partitions, properties, "vehicle_telemetry")
+    return read_table(spark, root, "vehicle_telemetry")
