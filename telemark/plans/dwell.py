@@ -206,3 +206,10 @@ def read_source_table(
     if url:
         return read_ranges(spark, url, "vehicle_telemetry", "seq", num_partitions, properties, "vehicle_telemetry")
     return read_table(spark, root, "vehicle_telemetry")
+
+
+def vehicle_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Each vehicle's trips between parking stops, with duration and path length."""
+    from telemark.operators.trips import vehicle_trips as trips
+
+    return trips(ops.grid_bins(_fixes(spark, root)))

@@ -56,3 +56,34 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to record committed batches)."""
     fs, hpath = _fs_path(spark, path)
     fs.create(hpath, True).close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
+class Scratch:
+    """Folders for intermediate tables of one job run, below the shared work folder.
+
+    ``table`` writes a DataFrame and reads it back, which cuts the lineage and
+    the plan (a fresh file scan); ``close`` removes the folders of this run.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        import uuid
+
+        self.spark = spark
+        self.base = work_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
+        self.count = 0
+
+    def table(self, df):
+        self.count += 1
+        path = f"{self.base}/t{self.count:05d}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        if path_exists(self.spark, self.base):
+            remove(self.spark, self.base)

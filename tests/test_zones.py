@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from telemark.operators.zones import connected_cells
 
 
@@ -26,10 +27,11 @@ def brute(cells):
     return {c: min(g) for g in groups.values() for c in g}
 
 
-def test_components_match_union_find(spark):
+@pytest.mark.parametrize("tile", [32, 4, 1])
+def test_components_match_union_find(spark, tile):
     rnd = random.Random(2)
     cells = sorted({(rnd.randrange(-6, 6), rnd.randrange(-6, 6)) for _ in range(50)})
     cells += [(100 + i, 100 + i) for i in range(12)]  # a long diagonal chain
     df = spark.createDataFrame(cells, "lat_bin long, lon_bin long")
-    got = {(r.lat_bin, r.lon_bin): (r.zone_lat_bin, r.zone_lon_bin) for r in connected_cells(df).collect()}
+    got = {(r.lat_bin, r.lon_bin): (r.zone_lat_bin, r.zone_lon_bin) for r in connected_cells(df, tile=tile).collect()}
     assert got == brute(cells)
