@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemark.operators.sequence import day_bucket, neighbour
+from telemark.operators.sequence import day_bucket, neighbour, top_rows
 
 # Grid cell size in degrees: about 100 m north-south, and 100 m east-west
 # near latitude 60.
@@ -241,14 +241,9 @@ def value_range(df: DataFrame, col: str) -> DataFrame:
 
 
 def busiest_cells(totals: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` cells with the most fleet dwell, ranked 1..k (ties by lat_bin, lon_bin).
-
-    A rank filter on an unpartitioned window: each task keeps only its own
-    top ``k`` before the single ranking step, so that step sees few rows.
-    """
-    ordering = Window.orderBy(F.desc("total_us"), F.asc("lat_bin"), F.asc("lon_bin"))
-    ranked = totals.withColumn("rank", F.row_number().over(ordering))
-    return ranked.filter(F.col("rank") <= k).select(
+    """The ``k`` cells with the most fleet dwell, ranked 1..k (ties by lat_bin, lon_bin)."""
+    ordering = [F.desc("total_us"), F.asc("lat_bin"), F.asc("lon_bin")]
+    return top_rows(totals, k, ordering, ["lat_bin", "lon_bin"]).select(
         "rank", "lat_bin", "lon_bin", "total_seconds", "vehicles"
     )
 

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemark.functions.formatting import grouped_whole
 from telemark.functions.localtime import DEFAULT_TZ, instant_literal, local_date, local_wall, truncate_hour
 from telemark.operators.dwell import nan_to_null
-from telemark.operators.sequence import day_bucket, neighbour
+from telemark.operators.sequence import day_bucket, neighbour, top_rows
 from telemark.operators.spikes import MAX_STEP_KW, hold_spikes
 
 # Days of history the energy dashboard loads before its reference instant.
@@ -92,18 +92,10 @@ def power_series(readings: DataFrame, max_step: float = MAX_STEP_KW) -> DataFram
 
 
 def first_homes(readings: DataFrame, n: int = HOMES_SHOWN) -> DataFrame:
-    """The first ``n`` distinct (home_id, home_name) pairs by name (nulls last), then id.
-
-    A rank filter on an unpartitioned window keeps only each task's first
-    ``n`` pairs before they meet.
-    """
+    """The first ``n`` distinct (home_id, home_name) pairs by name (nulls last), then id."""
     pairs = readings.select("home_id", "home_name").distinct()
-    order = Window.orderBy(F.asc_nulls_last("home_name"), F.asc_nulls_last("home_id"))
-    return (
-        pairs.withColumn("rank", F.row_number().over(order))
-        .filter(F.col("rank") <= n)
-        .select("rank", "home_id", "home_name")
-    )
+    ordering = [F.asc_nulls_last("home_name"), F.asc_nulls_last("home_id")]
+    return top_rows(pairs, n, ordering, ["home_id", "home_name"]).select("rank", "home_id", "home_name")
 
 
 def home_labels(readings: DataFrame) -> DataFrame:

@@ -94,3 +94,26 @@ def neighbour(
     if keep_partitioning:
         return out, parts
     return out.drop(*parts)
+
+
+# Buckets that each keep their own top rows before the final ranking.
+TOP_BUCKETS = 64
+
+
+def top_rows(df: DataFrame, k: int, ordering: Sequence[Column], spread: Sequence[str], name: str = "rank") -> DataFrame:
+    """The first ``k`` rows by ``ordering``, numbered 1..k in column ``name``.
+
+    Rows are hashed on ``spread`` into buckets that each keep their own first
+    ``k`` (a per-group limit applied before the shuffle); only those at most
+    ``TOP_BUCKETS * k`` rows meet in the final ranking.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(TOP_BUCKETS))
+    local = Window.partitionBy("_top_bucket").orderBy(*ordering)
+    kept = (
+        df.withColumn("_top_bucket", bucket)
+        .withColumn("_top_rank", F.row_number().over(local))
+        .filter(F.col("_top_rank") <= k)
+        .drop("_top_rank")
+    )
+    ranked = kept.withColumn(name, F.row_number().over(Window.orderBy(*ordering)))
+    return ranked.filter(F.col(name) <= k).drop("_top_bucket")

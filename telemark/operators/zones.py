@@ -68,6 +68,7 @@ def _propagate(
             ).alias("lbl"),
         )
     )
+    current = [scratch.last]
     for _ in range(max_rounds):
         seen = (
             edges.join(
@@ -82,6 +83,7 @@ def _propagate(
                 *group, "lat_bin", "lon_bin", "lbl", F.least("lbl", F.coalesce("nb", "lbl")).alias("new")
             )
         )
+        written = [scratch.last]
         for _jump in range(2):
             hop = step.select(
                 *group, F.col("lat_bin").alias("na"), F.col("lon_bin").alias("nb"), F.col("new").alias("hop")
@@ -91,8 +93,13 @@ def _propagate(
                 .join(hop, on=[*group, "na", "nb"], how="left")
                 .select(*group, "lat_bin", "lon_bin", "lbl", F.least("new", F.coalesce("hop", "new")).alias("new"))
             )
+            written.append(scratch.last)
         changed = step.filter(F.col("new") != F.col("lbl")).limit(1).count()
         labels = step.select(*group, "lat_bin", "lon_bin", F.col("new").alias("lbl"))
+        # Only the newest table is read from here on; earlier rounds' tables go.
+        for path in current + written[:-1]:
+            scratch.discard(path)
+        current = written[-1:]
         if changed == 0:
             return labels
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemark.functions.formatting import grouped_whole
 from telemark.operators import energy as ops
 from telemark.operators import profiles
 from telemark.session import use_utc
@@ -183,5 +180,3 @@ def meter_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     """Hourly energy scored against each home's usual pattern."""
     return profiles.anomaly_scores(_hourly(spark, root))
 
-
-__all__ = ["grouped_whole", "dt"]

@@ -82,8 +82,14 @@ class Scratch:
         self.count += 1
         path = f"{self.base}/t{self.count:05d}"
         df.write.mode("overwrite").parquet(path)
+        self.last = path
         return self.spark.read.parquet(path)
 
+    def discard(self, path: str) -> None:
+        """Remove one table of this run that no pending plan reads any more."""
+        if path.startswith(self.base + "/") and path_exists(self.spark, path):
+            remove(self.spark, path)
+
     def close(self) -> None:
         if path_exists(self.spark, self.base):
             remove(self.spark, self.base)
