@@ -176,12 +176,21 @@ def camera_month_calendars(spark: SparkSession, root: str, tz: str = DEFAULT_TZ)
     return ops.month_calendars(_frames(spark, root, tz))
 
 
-def camera_start_view(spark: SparkSession, root: str, as_of: str = START_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+def camera_start_view(
+    spark: SparkSession, root: str, as_of: str = START_AS_OF, tz: str = DEFAULT_TZ, previews: bool = False
+) -> DataFrame:
     """The camera browser's opening state: newest day, frame count, opening and middle frames.
 
-    Reads frame metadata only.
+    Reads frame metadata only. With ``previews`` an ``open_preview`` thumbnail
+    is added, reading and decoding the payloads of the opening frames alone.
     """
-    return ops.start_view(_frames(spark, root, tz), _sites(spark, root), as_of, tz)
+    view = ops.start_view(_frames(spark, root, tz), _sites(spark, root), as_of, tz)
+    if not previews:
+        return view
+    from telemark.operators import imaging
+
+    thumbs = imaging.frame_previews(_images(spark, root), view, "open_ts").withColumnRenamed("preview", "open_preview")
+    return view.join(thumbs, on=["source", "open_ts"], how="left")
 
 
 def decode_frames(spark: SparkSession, root: str) -> DataFrame:

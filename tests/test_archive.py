@@ -49,3 +49,13 @@ def test_middle_frame_position(spark):
         "source string, day_local string, hour_local string, timestamp long, seq long",
     ).withColumn("hour_local", F.to_timestamp_ntz("hour_local"))
     assert [r.seq for r in ops.middle_frame(hourly).collect()] == [2]
+
+
+def test_start_view_previews_only_opening_frames(spark, sf001):
+    from telemark.plans import archive as jobs
+
+    view = jobs.camera_start_view(spark, sf001, previews=True)
+    rows = view.collect()
+    assert len(rows) == jobs.camera_start_view(spark, sf001).count()
+    assert all(r.open_preview is None or r.open_preview == "" or r.open_preview.startswith("<img ") for r in rows)
+    assert any(r.open_preview for r in rows)
