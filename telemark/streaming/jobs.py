@@ -135,9 +135,9 @@ def _hourly_batch(output: str, lateness_hours: int):
             prior = spark.read.parquet(state_dir).filter(F.col("batch_id") < batch_id).agg(F.max("seen").alias("m"))
             before = prior.collect()[0]["m"]
             before = F.lit(before).cast("timestamp") if before is not None else F.lit(None).cast("timestamp")
-        valid = batch.filter(valid_fix()).withColumn("_hb", F.date_trunc("hour", "received_at"))
+        valid = batch.filter(valid_fix()).withColumn("_hb", F.date_trunc("minute", "received_at"))
         # Greatest reading time among earlier rows in (received_at, seq) order: within the
-        # arrival hour by a window, across hours from per-hour maxima (one row per hour).
+        # arrival minute by a window, across minutes from per-minute maxima (one row each).
         earlier = Window.partitionBy("_hb").orderBy("received_at", "seq").rowsBetween(Window.unboundedPreceding, -1)
         hours = valid.groupBy("_hb").agg(F.max("reading_ts").alias("_hmax"))
         prior_hours = hours.select(
