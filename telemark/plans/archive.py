@@ -115,9 +115,19 @@ def daylight_windows(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> Da
     return ops.daylight_windows(_sun(spark, root, tz), tz)
 
 
-def hourly_frames(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The earliest frame of each local daylight hour."""
-    return _hourly(spark, root, tz)
+def hourly_frames(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, previews: bool = False) -> DataFrame:
+    """The earliest frame of each local daylight hour; ``previews`` adds its thumbnail."""
+    hourly = _hourly(spark, root, tz)
+    return _with_previews(spark, root, hourly) if previews else hourly
+
+
+def _with_previews(spark: SparkSession, root: str, frames: DataFrame) -> DataFrame:
+    from telemark.operators import imaging
+
+    thumbs = imaging.previews_by_seq(_images(spark, root), frames)
+    return frames.join(thumbs, on=["source", "timestamp", "seq"], how="left").withColumn(
+        "preview", F.coalesce(F.col("preview"), F.lit(""))
+    )
 
 
 def middle_frame(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -140,9 +150,12 @@ def default_frame(spark: SparkSession, root: str, as_of: str = OPEN_AS_OF, tz: s
     return ops.default_frame(_frames(spark, root, tz), _sun(spark, root, tz), as_of, tz)
 
 
-def latest_frames(spark: SparkSession, root: str, n: int = ops.LATEST_FRAMES, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The newest frames of every camera-day with their labels."""
-    return ops.latest_frames(_frames(spark, root, tz), n, tz)
+def latest_frames(
+    spark: SparkSession, root: str, n: int = ops.LATEST_FRAMES, tz: str = DEFAULT_TZ, previews: bool = False
+) -> DataFrame:
+    """The newest frames of every camera-day with their labels; ``previews`` adds thumbnails."""
+    latest = ops.latest_frames(_frames(spark, root, tz), n, tz)
+    return _with_previews(spark, root, latest) if previews else latest
 
 
 def resolve_day(spark: SparkSession, root: str, wanted: str = BROWSE_DAY, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -59,3 +59,13 @@ def test_start_view_previews_only_opening_frames(spark, sf001):
     assert len(rows) == jobs.camera_start_view(spark, sf001).count()
     assert all(r.open_preview is None or r.open_preview == "" or r.open_preview.startswith("<img ") for r in rows)
     assert any(r.open_preview for r in rows)
+
+
+def test_hourly_and_latest_previews_keep_rows(spark, sf001):
+    from telemark.plans import archive as jobs
+
+    for job in (jobs.hourly_frames, jobs.latest_frames):
+        plain = job(spark, sf001).count()
+        rows = job(spark, sf001, previews=True).collect()
+        assert len(rows) == plain
+        assert all(r.preview == "" or r.preview.startswith("<img src='data:image/jpeg;base64,") for r in rows)
