@@ -138,34 +138,27 @@ def origin_cell(totals: DataFrame, lat_step: float = LAT_STEP, lon_step: float =
 def origin_offsets(dwell: DataFrame, origin: DataFrame, cell_m: int = CELL_METRES) -> DataFrame:
     """Dwell rows with east/north offsets and rounded distance, in metres, from the origin.
 
-    ``origin`` is the one-row result of :func:`origin_cell`. That row is read
-    once (a single row, whatever the table size) and enters the plan as
-    literals, so the dwell rows need no join; no origin gives no rows.
+    ``origin`` is the one-row result of :func:`origin_cell`; it enters the
+    plan as one scalar subquery (a struct), so the dwell rows need no join and
+    the plan stays lazy. There is an origin whenever there is a dwell row.
     """
-    best = origin.first()
-    if best is None:
-        empty = dwell.filter(F.lit(False))
-        return empty.select(
-            "*",
-            *[F.lit(None).cast(t).alias(c) for c, t in [
-                ("origin_lat_bin", "long"), ("origin_lon_bin", "long"),
-                ("origin_lat_100m", "decimal(10,7)"), ("origin_lon_100m", "decimal(10,7)"),
-                ("delta_x_m", "long"), ("delta_y_m", "long"), ("distance_m", "long"),
-            ]],
-        )
-    dx = (F.col("lon_bin") - F.lit(best["origin_lon_bin"])) * cell_m
-    dy = (F.col("lat_bin") - F.lit(best["origin_lat_bin"])) * cell_m
-    return dwell.withColumns(
+    best = origin.select(
+        F.struct("origin_lat_bin", "origin_lon_bin", "origin_lat_100m", "origin_lon_100m").alias("o")
+    ).scalar()
+    with_origin = dwell.withColumn("_o", best)
+    dx = (F.col("lon_bin") - F.col("_o.origin_lon_bin")) * cell_m
+    dy = (F.col("lat_bin") - F.col("_o.origin_lat_bin")) * cell_m
+    return with_origin.withColumns(
         {
-            "origin_lat_bin": F.lit(best["origin_lat_bin"]).cast("long"),
-            "origin_lon_bin": F.lit(best["origin_lon_bin"]).cast("long"),
-            "origin_lat_100m": F.lit(best["origin_lat_100m"]).cast("decimal(10,7)"),
-            "origin_lon_100m": F.lit(best["origin_lon_100m"]).cast("decimal(10,7)"),
+            "origin_lat_bin": F.col("_o.origin_lat_bin"),
+            "origin_lon_bin": F.col("_o.origin_lon_bin"),
+            "origin_lat_100m": F.col("_o.origin_lat_100m"),
+            "origin_lon_100m": F.col("_o.origin_lon_100m"),
             "delta_x_m": dx.cast("long"),
             "delta_y_m": dy.cast("long"),
             "distance_m": F.round(F.sqrt(dx * dx + dy * dy)).cast("long"),
         }
-    )
+    ).drop("_o")
 
 
 def hours_decimal(micros_col: str) -> Column:
