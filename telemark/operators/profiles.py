@@ -92,3 +92,35 @@ def anomaly_scores(hourly: DataFrame, threshold: float = ANOMALY_Z) -> DataFrame
         score.alias("score"),
         (score > threshold).alias("is_anomaly"),
     )
+
+
+def load_profile(hourly: DataFrame) -> DataFrame:
+    """Each home's energy per local weekday (0 = Monday) and hour of day.
+
+    Over the home's whole history of hourly energy: hours with data, mean,
+    smallest and largest hourly energy, and the mean's share of the home's
+    typical week (the sum of its 168 means).
+    """
+    rows = hourly.filter(F.col("energy_kwh").isNotNull()).select(
+        "home_id",
+        F.weekday(F.col("hour_local")).cast("int").alias("weekday"),
+        F.hour(F.col("hour_local")).cast("int").alias("hour"),
+        "energy_kwh",
+    )
+    cells = rows.groupBy("home_id", "weekday", "hour").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg("energy_kwh").alias("mean_kwh"),
+        F.min("energy_kwh").alias("min_kwh"),
+        F.max("energy_kwh").alias("max_kwh"),
+    )
+    week = cells.groupBy("home_id").agg(F.sum("mean_kwh").alias("_week"))
+    return cells.join(week, on="home_id").select(
+        "home_id",
+        "weekday",
+        "hour",
+        "hours",
+        "mean_kwh",
+        "min_kwh",
+        "max_kwh",
+        F.when(F.col("_week") > 0, F.col("mean_kwh") / F.col("_week")).alias("week_share"),
+    )

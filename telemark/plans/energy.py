@@ -180,3 +180,8 @@ def meter_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     """Hourly energy scored against each home's usual pattern."""
     return profiles.anomaly_scores(_hourly(spark, root))
 
+
+
+def meter_load_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each home's typical energy per local weekday and hour."""
+    return profiles.load_profile(_hourly(spark, root))
