@@ -219,6 +219,8 @@ def dwell_zones(totals: DataFrame, min_seconds: float = BUSY_SECONDS) -> DataFra
     busy = totals.filter(F.col("total_us") >= F.lit(int(min_seconds * MICROS_PER_SECOND))).select(
         "lat_bin", "lon_bin", "total_us", "total_seconds"
     )
+    # Written once: the labelling and the final join both read the busy cells.
+    busy = Scratch(totals.sparkSession, "busy-cells").table(busy)
     labels = connected_cells(busy)
     return busy.join(labels, on=["lat_bin", "lon_bin"])
 
@@ -253,7 +255,9 @@ def place_clusters(intervals: DataFrame, stop_seconds: int = STOP_SECONDS) -> Da
     stops = intervals.filter(F.col("next_ts").isNotNull() & (gap >= F.lit(stop_seconds * MICROS_PER_SECOND)))
     stops = stops.withColumns(
         {"_vn": F.col("vin").isNull(), "_vv": F.coalesce("vin", F.lit("")), "_us": gap}
-    )
+    ).select("vin", "_vn", "_vv", "lat_bin", "lon_bin", "latitude", "longitude", "reading_ts", "_us")
+    # Written once: the labelling and the per-place totals both read the stops.
+    stops = Scratch(intervals.sparkSession, "stops").table(stops)
     labelled = connected_cells(stops.select("_vn", "_vv", "lat_bin", "lon_bin"), group=["_vn", "_vv"])
     joined = stops.join(labelled, on=["_vn", "_vv", "lat_bin", "lon_bin"])
     places = joined.groupBy("_vn", "_vv", "zone_lat_bin", "zone_lon_bin").agg(
