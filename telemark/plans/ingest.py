@@ -120,8 +120,12 @@ def _merge(
     columns = [f.name for f in schema.fields]
     rows = batch.select(*columns)
     if path_exists(spark, f"{table}/data"):
-        touched = rows.select(partition).distinct()
-        existing = spark.read.schema(schema).parquet(f"{table}/data").join(touched, on=partition, how="left_semi")
+        # The dates a batch touches are few (arrivals lag by hours to days), so they
+        # become a literal filter that prunes every other partition of the table.
+        touched = [r[0] for r in rows.select(partition).distinct().collect()]
+        existing = spark.read.schema(schema).parquet(f"{table}/data").filter(
+            F.col(partition).isin(touched) | (F.col(partition).isNull() if None in touched else F.lit(False))
+        )
         rows = existing.select(*columns).unionByName(rows)
     merged = curate.latest_per_key(rows, keys, order).select(*columns).checkpoint()
     (
