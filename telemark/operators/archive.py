@@ -423,3 +423,28 @@ def start_view(frames: DataFrame, sites: DataFrame, as_of: dt.datetime | str, tz
         .join(middle, on=["source", "day_local"], how="left")
         .select("source", "day_local", "n_frames", "open_ts", "middle_ts")
     )
+
+
+def camera_uptime(frames: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Per camera and local day: frames, first and last frame, longest silence and daylight coverage.
+
+    The longest silence is the largest gap between consecutive distinct frame
+    times of the day (null with a single time); coverage columns are null on
+    days without a daylight window (polar night or day).
+    """
+    days = frames.groupBy("source", "day_local").agg(
+        F.count(F.lit(1)).alias("frames"), F.min(T).alias("first_ts"), F.max(T).alias("last_ts")
+    )
+    gaps = (
+        frame_neighbours(frames)
+        .groupBy("source", "day_local")
+        .agg(F.max(F.col("next_ts") - F.col(T)).alias("longest_gap_s"))
+    )
+    return (
+        days.join(gaps, on=["source", "day_local"])
+        .join(coverage, on=["source", "day_local"], how="left")
+        .select(
+            "source", "day_local", "frames", "first_ts", "last_ts", "longest_gap_s",
+            "window_hours", "covered_hours", "coverage",
+        )
+    )

@@ -261,3 +261,11 @@ def named_parameter_query(
         lo, hi = local_day_bounds(dt.date.fromisoformat(day), tz)
         params = {"lo": lo, "hi": hi, "image_col": image_col}
     return run_query(spark, root, statement, params)
+
+
+def camera_uptime(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per camera and local day: frames, span, longest silence and daylight coverage."""
+    frames = _frames(spark, root, tz)
+    windows = ops.daylight_windows(_sun(spark, root, tz), tz)
+    coverage = ops.daylight_coverage(windows, ops.hourly_frames(frames, windows, tz))
+    return ops.camera_uptime(frames, coverage)
