@@ -212,11 +212,9 @@ def hold_spikes(power: DataFrame, max_step: float = MAX_STEP_KW) -> DataFrame:
             T.StructField("cand_t", T.ArrayType(T.DoubleType())),
         ]
     )
-    summaries = (
-        keyed.select(*_PARTS, "ts", "seq", "raw_kw")
-        .sortWithinPartitions(*_PARTS, "ts", "seq")
-        .mapInPandas(_summaries(max_step), summary_schema)
-    )
+    # The summary pass takes the same columns as the final pass, so both read
+    # one shuffle of the rows (the exchange is reused) instead of two.
+    summaries = keyed.sortWithinPartitions(*_PARTS, "ts", "seq").mapInPandas(_summaries(max_step), summary_schema)
     start_schema = "_k0n boolean, _k0v string, _bucket long, init double"
     starts = (
         summaries.repartition("_k0n", "_k0v")
