@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemark.llm.passages import Kind, spans, with_repeats
@@ -15,13 +15,16 @@ from telemark.llm.units import blocks, covered, spread
 
 #: Bytes that a repeated string has at least.
 LEAST_BYTES = 100
-GRAM_BYTES = 32
+GRAM_BYTES = 24
 
 
-def _packed(data: np.ndarray) -> np.ndarray:
-    """Eight bytes from each position on as one number that sorts like them."""
+def _packed(data: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Seven bytes from each position on, and how many of them its text has, as numbers that sort like them."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(data)]).view(">u8").ravel().astype(np.uint64)
+    keys = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(data)]).view(">u8").ravel().astype(np.uint64)
+    held = np.minimum(room, 7).astype(np.uint64)
+    beyond = np.uint64(64) - np.uint64(8) * held  # bytes of the next text don't count
+    return keys >> beyond << beyond | held
 
 
 def _common(a: np.ndarray, b: np.ndarray, room: np.ndarray, packed: np.ndarray, ranks: dict[int, np.ndarray]) -> np.ndarray:
@@ -68,10 +71,10 @@ def maximal_repeats(data: np.ndarray, offsets: np.ndarray, least: int = LEAST_BY
     none = (np.zeros(0, np.int64),) * 3
     if len(data) < least:
         return none
-    packed = _packed(data)
-    order, ranks = suffix_ranks(packed, 8, least)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     room = offsets[1:][text] - np.arange(len(data))
+    packed = _packed(data, room)
+    order, ranks = suffix_ranks(packed, 7, int(room.max()), room)
     order = order[room[order] >= least]
     if len(order) < 2:
         return none
@@ -120,9 +123,7 @@ def repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     return with_repeats(docs, Kind(False, LEAST_BYTES, GRAM_BYTES), _repeats_earlier, id_col=id_col, text_col=text_col, out_col=out_col)
 
 
-@F.arrow_udf("string")
-def without_ranges(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    """Texts without ranges of bytes; a character that a range cuts goes with it. Null stays null."""
+def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     owner, start, end = spans(ranges)
     at, out = np.searchsorted(owner, np.arange(len(texts) + 1)), []
     for block in blocks(texts):
@@ -132,3 +133,8 @@ def without_ranges(texts: pa.Array, ranges: pa.Array) -> pa.Array:
             kept = [text[a:b].decode("utf-8", "ignore") for a, b in zip([0, *end[mine].tolist()], [*start[mine].tolist(), len(text)])]
             out.append("".join(kept) if texts[block.first_row + row].is_valid else None)
     return pa.array(out, pa.string())
+
+
+def without_ranges(text: Column | str, ranges: Column | str) -> Column:
+    """A text without ranges of bytes; a character that a range cuts goes with it. Null stays null."""
+    return F.arrow_udf(_cut, "string")(text, ranges)

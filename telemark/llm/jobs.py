@@ -61,7 +61,6 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@F.arrow_udf("struct<n_words: bigint, n_removed: bigint, kept_sha256: string>")
 def _kept_words(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     """Count words, and hash those outside the given ranges, joined by one space."""
     owner, start, end = spans(repeats)
@@ -80,7 +79,6 @@ def _kept_words(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(digest, pa.string())], ["n_words", "n_removed", "kept_sha256"])
 
 
-@F.arrow_udf("struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept_sha256: string>")
 def _kept_bytes(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     """Count bytes and removed ranges, and hash what lies outside the ranges."""
     owner, start, end = spans(repeats)
@@ -103,13 +101,13 @@ def _kept_bytes(texts: pa.Array, repeats: pa.Array) -> pa.Array:
 def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without sequences of 20 words that stand earlier in the corpus."""
     found = repeated_words(table(spark, folder, "documents").select("doc_id", "text"))
-    return found.select("doc_id", _kept_words("text", "repeats").alias("kept")).select("doc_id", "kept.*")
+    return found.select("doc_id", F.arrow_udf(_kept_words, "struct<n_words: bigint, n_removed: bigint, kept_sha256: string>")("text", "repeats").alias("kept")).select("doc_id", "kept.*")
 
 
 def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without strings of 100 bytes that stand earlier in the corpus."""
     found = repeated_bytes(table(spark, folder, "documents").select("doc_id", "text"))
-    return found.select("doc_id", _kept_bytes("text", "repeats").alias("kept")).select("doc_id", "kept.*")
+    return found.select("doc_id", F.arrow_udf(_kept_bytes, "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept_sha256: string>")("text", "repeats").alias("kept")).select("doc_id", "kept.*")
 
 
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,11 +41,11 @@ class Kind:
     gram: int
 
     def units(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray | None]:
-        """Fingerprints, where each text's units begin, and the bytes of each word."""
+        """Bytes or fingerprints of words, where each text's units begin, and the bytes of each word."""
         if self.words:
             found = words(block, NOT_SPACE)
             return found.code, found.offsets, found.start, found.end
-        return byte_codes(block.data), block.offsets, None, None
+        return block.data, block.offsets, None, None
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -61,7 +61,7 @@ def anchors(code: np.ndarray, offsets: np.ndarray, kind: Kind) -> tuple[np.ndarr
     none = (np.zeros(0, np.int64),) * 4
     if len(code) < kind.length:
         return none
-    gram = grams(code, kind.gram)
+    gram = grams(code if kind.words else byte_codes(code), kind.gram)
     place = np.uint64((1 << 24) - 1)
     best = _least((gram & ~place) | (np.arange(len(gram), dtype=np.uint64) & place), kind.length - kind.gram + 1)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(best)]
@@ -111,12 +111,12 @@ def _anchor_rows(kind: Kind) -> Callable:
     return find
 
 
-def _passage_rows(kind: Kind) -> Callable:
+def _passage_rows(kind: Kind, text_col: str) -> Callable:
     """Cut out the windows that may repeat, with the units around them."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ranges = spans(batch.column("maybe"))
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("row").field(text_col)):
                 code, offsets, begin, finish = kind.units(block)
                 text, start, count, anchor = anchors(code, offsets, kind)
                 first, end = within(block, offsets, ranges)
@@ -126,12 +126,10 @@ def _passage_rows(kind: Kind) -> Callable:
                 keep = chosen[at]
                 text, start, at, stop, anchor = text[keep], start[keep], at[keep], (at + count + kind.length - 1)[keep], anchor[keep]
                 if kind.words:
-                    # Words are told apart by their fingerprints from here on.
-                    size, data = (stop - at) * 8, code[spread(at, stop - at)]
-                else:
-                    size, data = stop - at, block.data[spread(at, stop - at)]
-                edge = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-                passage = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(edge), pa.py_buffer(np.ascontiguousarray(data))])
+                    at, stop = begin[at], finish[stop - 1]
+                edge = np.append(0, np.cumsum(stop - at)).astype(np.int32)
+                data = block.data[spread(at, stop - at)]
+                passage = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(edge), pa.py_buffer(data)])
                 row = pa.array(text + block.first_row)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor), passage, batch.column("doc").take(row), batch.column("version").take(row), pa.array(start.astype(np.int32))],
@@ -150,8 +148,7 @@ def _indexed(kind: Kind, index: Index) -> Callable:
         table = table.sort_by([("doc", "ascending"), ("version", "ascending"), ("start", "ascending")])
         passage = table.column("passage").combine_chunks()
         whole = next(blocks(passage, 1 << 62))
-        unit = whole.data.view(np.uint64) if kind.words else whole.data
-        offsets = whole.offsets // unit.itemsize
+        unit, offsets, _, _ = kind.units(whole)
         owner = np.repeat(np.arange(whole.rows), np.diff(offsets))
         valid = np.arange(len(unit)) + kind.length <= offsets[1:][owner]
         fresh = valid & ~index(unit, offsets, valid)
@@ -205,20 +202,21 @@ def with_repeats(docs: DataFrame, kind: Kind, index: Index, *, id_col: str, text
     A column of the name ``out_col`` is replaced.
     """
     scratch = Scratch(docs.sparkSession, "repeats")
-    keyed = docs.select(
-        F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"),
-        F.hash(text_col).alias("version"),
+    doc, key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))), ["doc", "version"]
+    unique = docs.groupBy(doc).count().where("count > 1").isEmpty()
+    version = F.lit(0) if unique else F.hash(text_col)
+    every = scratch.table(
+        docs.select(doc.alias("doc"), version.alias("version"), F.col(text_col).alias("text"))
+        .mapInArrow(_anchor_rows(kind), "doc long, version int, start int, end int, anchor long")
     )
-    key, text = ["doc", "version"], F.col(f"row.`{text_col}`")
-    texts = keyed.select(*key, text.alias("text"))
-    every = scratch.table(texts.mapInArrow(_anchor_rows(kind), "doc long, version int, start int, end int, anchor long"))
     again = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     maybe = scratch.table(
         every.join(again, "anchor", "left_semi").groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("maybe"))
     )
+    # Documents are shuffled once: cutting passages and marking repeats read the same exchange.
+    joined = docs.select(F.struct("*").alias("row"), doc.alias("doc"), version.alias("version")).join(maybe.hint("shuffle_hash"), key, "left")
     passages = (
-        texts.join(maybe.hint("shuffle_hash"), key)
-        .mapInArrow(_passage_rows(kind), "anchor long, passage binary, doc long, version int, start int")
+        joined.mapInArrow(_passage_rows(kind, text_col), "anchor long, passage binary, doc long, version int, start int")
         .groupBy("anchor", "passage").agg(F.min(F.struct("doc", "version", "start")).alias("first"))
         .select("anchor", "passage", "first.*")
     )
@@ -227,7 +225,5 @@ def with_repeats(docs: DataFrame, kind: Kind, index: Index, *, id_col: str, text
         .mapInArrow(_indexed(kind, index), "doc long, version int, start int, end int")
         .groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("fresh"))
     )
-    found = scratch.table(maybe.join(fresh, key, "left"))
-    joined = keyed.join(found.hint("shuffle_hash"), key, "left")
     columns = [F.col(f"row.`{c}`") for c in docs.columns if c != out_col]
-    return joined.select(*columns, _repeats(kind)(text, "maybe", "fresh").alias(out_col))
+    return joined.join(fresh.hint("shuffle_hash"), key, "left").select(*columns, _repeats(kind)(F.col(f"row.`{text_col}`"), "maybe", "fresh").alias(out_col))

@@ -17,7 +17,6 @@ STEPS = 24
 MEASURES = 6
 
 
-@F.arrow_udf("array<int>")
 def _style(texts: pa.Array) -> pa.Array:
     """Steps of six measures of the whole text: signs, capitals, digits, repeated words, word length, size."""
     out = np.zeros((len(texts), MEASURES), np.int32)
@@ -68,7 +67,7 @@ def site_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     both labels counts as bad. Without labels of both kinds the evidence is 0.
     """
     scratch = Scratch(docs.sparkSession, "quality")
-    measured = scratch.table(docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.col(path_col).alias("path"), _style(text_col).alias("style")))
+    measured = scratch.table(docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.col(path_col).alias("path"), F.arrow_udf(_style, "array<int>")(text_col).alias("style")))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("good")).dropna().groupBy("id").agg(F.min("good").alias("good"))
     steps = measured.join(known, "id").select("good", F.posexplode("style").alias("measure", "step"))
     counts = steps.groupBy("measure", "step").agg(F.sum(F.col("good").cast("long")).alias("good"), F.count(F.lit(1)).alias("n")).collect()  # at most MEASURES * STEPS rows

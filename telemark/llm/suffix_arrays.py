@@ -16,17 +16,20 @@ def dense(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, rank
 
 
-def suffix_ranks(keys: np.ndarray, width: int, depth: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+def suffix_ranks(keys: np.ndarray, width: int, depth: int, room: np.ndarray | None = None) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     """Sort suffixes by their first ``depth`` units or more, by prefix doubling.
 
     ``keys`` order the first ``width`` units from each position on. Gives the suffix
-    array, and for each width the ranks of all prefixes of that width.
+    array, and for each width the ranks of all prefixes of that width. With ``room``, the
+    units up to the end of each position's text, suffixes end there, before all others.
     """
     order, rank = dense(keys)
     ranks = {width: rank}
     while width < depth:
         further = np.zeros(len(rank), np.int64)
         further[:-width] = rank[width:]
+        if room is not None:
+            further[room <= width] = 0
         order, rank = dense(rank * (int(rank.max(initial=0)) + 1) + further)
         width *= 2
         ranks[width] = rank

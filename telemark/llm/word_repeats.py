@@ -10,7 +10,7 @@ from telemark.llm.suffix_arrays import suffix_ranks
 
 #: Words that a repeated sequence has at least.
 LEAST_WORDS = 20
-GRAM_WORDS = 8
+GRAM_WORDS = 5
 
 
 class WaveletMatrix:
