@@ -27,7 +27,7 @@ from telemark.llm.units import NOT_SPACE, Block, blocks, byte_codes, covered, gr
 from telemark.session import Scratch
 
 #: Bytes of gathered passages that get one index.
-INDEX_BYTES = 3 << 20
+INDEX_BYTES = 1 << 20
 
 SPANS = "array<struct<start: int, end: int>>"
 

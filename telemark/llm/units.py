@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are looked at together; a longer text makes a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -115,7 +115,7 @@ def words(block: Block, inside: np.ndarray, fold: bool = False) -> Words:
     begin[edges] = mask[edges]
     finish[edges - 1] = mask[edges - 1]
     start, end = np.flatnonzero(begin), np.flatnonzero(finish) + 1
-    up, down = _powers(1 << max(21, int(len(mask)).bit_length()))
+    up, down = _powers(1 << max(19, int(len(mask)).bit_length()))
     total = np.zeros(len(mask) + 1, np.uint64)
     np.cumsum(_byte_codes(fold)[block.data] * up[: len(mask)], out=total[1:])
     code = mix((total[end] - total[start]) * down[start])
