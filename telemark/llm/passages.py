@@ -208,7 +208,7 @@ def with_repeats(docs: DataFrame, kind: Kind, index: Index, *, id_col: str, text
     every = scratch.table(
         docs.select(doc.alias("doc"), version.alias("version"), F.col(text_col).alias("text"))
         .mapInArrow(_anchor_rows(kind), "doc long, version int, start int, end int, anchor long")
-    )
+    ).repartition("anchor")  # counting anchors and picking the repeated ones read one exchange
     again = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     maybe = scratch.table(
         every.join(again, "anchor", "left_semi").groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("maybe"))

@@ -7,7 +7,11 @@ import numpy as np
 
 def dense(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the keys, and their ranks from 1 on; equal keys share one."""
-    order = np.argsort(keys, kind="stable")
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)) >> (63 - bits):
+        order = np.argsort(keys)
+    else:  # plain numbers sort much faster than positions by key
+        order = np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
     ranked = keys[order]
     new = np.ones(len(keys), np.int64)
     new[1:] = ranked[1:] != ranked[:-1]
