@@ -29,7 +29,7 @@ def sun_event_seconds(days: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> tup
     ``days`` counts days since 1970-01-01.
     """
     rad = np.radians
-    t = (days + UNIX_EPOCH_JD + 0.5 - lon / 360.0 - 2451545.0) / 36525.0
+    t = (days + UNIX_EPOCH_JD - 2451545.0) / 36525.0
     mean_long = 280.46646 + t * (36000.76983 + t * 0.0003032)
     anomaly = 357.52911 + t * (35999.05029 - t * 0.0001537)
     ecc = 0.016708634 - t * 0.000042037

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Days of history the forecast profile uses before the forecast start.
-PROFILE_DAYS = 21
+# A week's hours count half as much as those of the next week, down to once.
+RECENT_WEIGHT = 64
 # Days before the forecast start on each of which a home needs data.
 REQUIRED_DAYS = 7
 # Hours forecast: one week.
@@ -36,23 +36,26 @@ def hourly_forecast(hourly: DataFrame, start: dt.datetime | str, horizon_hours:
     Only hours before ``start`` are used. A home needs hourly rows on each of
     the ``REQUIRED_DAYS`` local days before ``start``. The prediction for an
     hour is the median of the home's energy at the same hour of the day over
-    the last ``PROFILE_DAYS`` days, or the home's overall median over that
-    period where the hour of day has no data; never negative.
+    its whole history, in which recent weeks weigh more, or the home's median
+    over all hours where the hour of day has no data; never negative.
     """
     begin = _ntz(start)
-    train = hourly.filter((F.col("hour_local") < begin) & F.col("energy_kwh").isNotNull())
-    recent = train.filter(F.col("hour_local") >= begin - F.expr(f"INTERVAL {PROFILE_DAYS} DAYS"))
-    last_days = train.filter(F.col("hour_local") >= begin - F.expr(f"INTERVAL {REQUIRED_DAYS} DAYS"))
+    past = hourly.filter(F.col("hour_local") < begin)
+    weeks = F.floor(F.date_diff(F.to_date(begin), F.to_date("hour_local")) / 7)
+    train = past.filter(F.col("energy_kwh").isNotNull()).withColumn(
+        "weight", F.greatest(F.lit(1), F.floor(F.lit(RECENT_WEIGHT) / F.pow(F.lit(2.0), weeks))).cast("long")
+    )
+    last_days = past.filter(F.col("hour_local") >= begin - F.expr(f"INTERVAL {REQUIRED_DAYS} DAYS"))
     homes = (
         last_days.groupBy("home_id")
         .agg(F.count_distinct(F.to_date("hour_local")).alias("days"))
         .filter(F.col("days") == REQUIRED_DAYS)
         .select("home_id")
     )
-    by_hour = recent.groupBy("home_id", F.hour("hour_local").alias("hod")).agg(
-        F.percentile_approx("energy_kwh", 0.5, 10000).alias("hod_median")
+    by_hour = train.groupBy("home_id", F.hour("hour_local").alias("hod")).agg(
+        F.percentile("energy_kwh", 0.5, F.col("weight")).alias("hod_median")
     )
-    overall = recent.groupBy("home_id").agg(F.percentile_approx("energy_kwh", 0.5, 10000).alias("all_median"))
+    overall = train.groupBy("home_id").agg(F.percentile("energy_kwh", 0.5, F.col("weight")).alias("all_median"))
     grid = homes.select(
         "home_id",
         F.explode(

@@ -12,7 +12,7 @@ s0 AS (
          CAST(date_diff('day', DATE '1970-01-01', sd.day_local) AS DOUBLE) AS dn
   FROM sd JOIN loc ON sd.source = loc.source
 ), s1 AS (
-  SELECT *, (dn + 2440587.5 + 0.5 - lon / 360.0 - 2451545.0) / 36525.0 AS t FROM s0
+  SELECT *, (dn + 2440587.5 - 2451545.0) / 36525.0 AS t FROM s0
 ), s2 AS (
   SELECT *, 280.46646 + t * (36000.76983 + t * 0.0003032) AS ml,
          357.52911 + t * (35999.05029 - t * 0.0001537) AS ma,

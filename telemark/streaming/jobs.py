@@ -20,8 +20,6 @@ from telemark.operators.dwell import nan_to_null, valid_fix
 from telemark.schemas import IMAGES, METER_READINGS, VEHICLE_TELEMETRY
 from telemark.session import path_exists, use_utc
 
-# How long repeated deliveries may trail the first copy, by arrival time.
-REPEAT_WINDOW = "1 hour"
 # Lateness limit of the hourly fix counts, in hours.
 LATENESS_HOURS = 2
 
@@ -42,35 +40,40 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 def start_ingest_telemetry(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
-) -> list[StreamingQuery]:
+    spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute",
+    files_per_batch: int = 1,
+) -> StreamingQuery:
     """Append arriving fixes to the curated table and invalid ones to the quarantine.
 
-    Repeats are dropped across batches (state keyed by seq, evicted by an
-    arrival-time watermark); both sinks are exactly-once file sinks.
+    A row is a repeat if its ``seq`` was stored before, however late it arrives, so no valid
+    fix is lost. Each batch has a folder of its own in both tables; a batch that runs again
+    after a failure replaces it.
     """
     use_utc(spark)
-    raw = arrivals(spark, landing, VEHICLE_TELEMETRY).withWatermark("received_at", REPEAT_WINDOW)
-    tagged = raw.withColumn("reason", curate.telemetry_reason()).dropDuplicates(["seq", "received_at"])
-    curated = tagged.filter(F.col("reason").isNull()).drop("reason").withColumn("reading_date", F.to_date("reading_ts"))
-    quarantined = tagged.filter(F.col("reason").isNotNull())
-    q1 = _trigger(
-        curated.writeStream.format("parquet").partitionBy("reading_date")
-        .option("checkpointLocation", checkpoint + "/curated").option("path", output + "/table"),
-        available_now, interval,
-    ).start()
-    q2 = _trigger(
-        quarantined.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint + "/quarantine").option("path", output + "/quarantine"),
-        available_now, interval,
-    ).start()
-    return [q1, q2]
+
+    def stored(table: str, batch_id: int) -> DataFrame:
+        if not path_exists(spark, f"{output}/{table}"):
+            return spark.createDataFrame([], "seq long")
+        return spark.read.schema("seq long, batch_id long").parquet(f"{output}/{table}").filter(F.col("batch_id") < batch_id).select("seq")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        tagged = batch.withColumn("reason", curate.telemetry_reason()).dropDuplicates(["seq"])
+        span = batch.agg(F.min("seq"), F.max("seq")).first()
+        before = stored("table", batch_id).union(stored("quarantine", batch_id))
+        new = tagged.join(before.filter(F.col("seq").between(span[0], span[1])), "seq", "left_anti").select(tagged.columns)
+        curated = new.filter(F.col("reason").isNull()).drop("reason").withColumn("reading_date", F.to_date("reading_ts"))
+        curated.write.mode("overwrite").partitionBy("reading_date").parquet(f"{output}/table/batch_id={batch_id}")
+        new.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
+        batch.unpersist()
+
+    raw = arrivals(spark, landing, VEHICLE_TELEMETRY, files_per_batch)
+    return _trigger(raw.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
 def run_ingest_telemetry(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
     """Drain arrived fixes into the curated table; return the curated table."""
-    for q in start_ingest_telemetry(spark, landing, output, checkpoint):
-        _drain(q)
+    _drain(start_ingest_telemetry(spark, landing, output, checkpoint))
     from telemark.plans.ingest import CURATED_TELEMETRY
 
     return spark.read.schema(CURATED_TELEMETRY).parquet(output + "/table").select(*[f.name for f in CURATED_TELEMETRY.fields])

@@ -79,3 +79,12 @@ def test_watermarked_counts_set_late_rows_aside(spark):
     assert [n for _, n in counted] == [1, 1, 1]
     late = spark.read.parquet(output + "/late").select("seq").collect()
     assert [r.seq for r in late] == [3]
+
+
+def test_fixes_that_land_hours_out_of_order_are_stored_once(spark):
+    landing, output, checkpoint = _dirs()
+    fix = lambda seq, arrival: ("v1", _at(seq), 60.0, 5.0, _at(arrival), seq)
+    for rows in ([fix(1, 300), fix(2, 301)], [fix(3, 10), fix(4, 11), fix(1, 300)], [fix(5, 302), fix(3, 10)]):
+        spark.createDataFrame(rows, VEHICLE_TELEMETRY).coalesce(1).write.mode("append").parquet(landing)
+        stored = jobs.run_ingest_telemetry(spark, landing, output, checkpoint)
+    assert sorted(row.seq for row in stored.collect()) == [1, 2, 3, 4, 5]
