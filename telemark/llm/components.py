@@ -14,6 +14,13 @@ def _pull(edges: DataFrame) -> DataFrame:
     return edges.join(least, "a")
 
 
+def _stars(edges: DataFrame) -> bool:
+    """Whether every node is either linked to one other or linked to by others."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out")).union(edges.select(F.col("b").alias("node"), F.lit(0).alias("out")))
+    each = ends.groupBy("node").agg(F.sum("out").alias("out"), F.count(F.lit(1)).alias("all"))
+    return each.where((F.col("out") > 1) | ((F.col("out") == 1) & (F.col("all") > 1))).isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The least reachable node of every linked node: (node, component).
 
@@ -25,8 +32,7 @@ def components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     scratch = Scratch(links.sparkSession, "components")
     edges = scratch.table(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct())
-    before = None
-    while True:
+    while not _stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # A node's larger neighbours go to the least of its neighbourhood.
         large = _pull(both).where("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b")).distinct()
@@ -35,8 +41,5 @@ def components(links: DataFrame) -> DataFrame:
         edges = scratch.table(
             small.select("a", F.col("least").alias("b")).union(small.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct()
         )
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

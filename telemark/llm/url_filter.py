@@ -93,12 +93,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], *, id_co
     steps = scores.groupBy(step.alias("step")).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")).orderBy("step").collect()  # log ratios are bounded, so steps are too
     yes, no = sum(s.yes for s in steps), sum(s.no for s in steps)
     taught = bool(yes and no)
-    best, cut, lost, spared = -1.0, 0.0, 0, 0
+    best, first, last, lost, spared = -1.0, 0, 0, 0, 0
     for s in steps if taught else ():
         gain = (yes - lost) / yes - (no - spared) / no
-        if gain > best:
-            best, cut = gain, s.step / 50
+        first, last = (s.step if gain > best else first), (s.step if gain >= best else last)
+        best = max(best, gain)
         lost, spared = lost + s.yes, spared + s.no
+    cut = (first + last) / 2 / 50  # the middle, where several steps part them equally well
     score = F.col("score") if taught else F.lit(0.0)
     verdict = F.coalesce("fit.verdict", F.when(score >= cut, ALLOW).otherwise(BLOCK))
     return judged.join(scores.select("url", "score"), "url").select(

@@ -38,7 +38,7 @@ def test_quality_tells_junk_from_prose_with_and_without_labels(spark):
 def test_rules_decide_first_and_the_model_follows_them(spark):
     rules = (("org", "/", ALLOW), ("bad.org", "/x/", BLOCK))
     urls = [f"http://a{k}.good.org/news/{k}" for k in range(40)] + [f"https://WWW.bad.org/x/casino{k}?q#f" for k in range(40)]
-    urls += ["http://a.net/news/9", "https://www.bad.net/x/casino9", None, "no scheme", "http://notbad.org/x/1", "http://h?x/y"]
+    urls += ["http://a.net/news/9", "https://WWW.bad.net/x/casino9?q#f", None, "no scheme", "http://notbad.org/x/1", "http://h?x/y"]
     found = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
     assert [(found[k].host, found[k].path, found[k].rule, found[k].verdict) for k in (0, 40)] == [
         ("a0.good.org", "/news/0", "org/", ALLOW), ("www.bad.org", "/x/casino0", "bad.org/x/", BLOCK)]
