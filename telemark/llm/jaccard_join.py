@@ -147,13 +147,7 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     place[np.argsort(count, kind="stable")] = np.arange(len(count))
     token = place[rank]
     token = token[np.lexsort((token, np.repeat(np.arange(len(sets)), size)))]
-    parent = np.arange(len(sets))
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
+    group = np.arange(len(sets))
     # Per number of matches: the sets that have a shingle in a prefix only from then on.
     postings: list[dict[int, array]] = [defaultdict(lambda: array("q")) for _ in range(MOST_MATCHES + 1)]
     mark, pairs = np.zeros(len(count), bool), []
@@ -162,23 +156,23 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         need = int(_needed(len(own), percent))
         base = len(own) - need
         reach = own[: base + min(need, MOST_MATCHES)].tolist()
-        seen = np.zeros(0, np.int64)
+        shared, looked, other = np.zeros(len(sets), np.int64), 0, np.zeros(0, np.int64)
         for matches in range(1, min(need, MOST_MATCHES) + 1):
             prefix = reach[: base + matches]
             new = [postings[matches].get(t) for t in (prefix if matches == 1 else prefix[:-1])]
             if matches > 1:
                 new += [postings[k].get(prefix[-1]) for k in range(1, matches + 1)]
             new = [np.frombuffer(x, np.int64) for x in new if x]
-            seen = np.concatenate([seen, *new])
+            if new:
+                shared += np.bincount(np.concatenate(new), minlength=len(sets))
+                looked += sum(map(len, new))
             del new  # arrays can't grow while they are looked at
-            other, shared = np.unique(seen, return_counts=True)
-            other = other[shared >= matches]
+            other = np.flatnonzero(shared >= matches)
             if not len(other):
                 break
             # Looking further costs about the entries that the next shingle has; a check costs a set.
-            home = root(mine)
-            other = other[[root(x) != home for x in other.tolist()]]
-            if int(size[other].sum()) <= 4 * len(seen):
+            other = other[group[other] != group[mine]]
+            if int(size[other].sum()) <= 4 * looked:
                 break
         if len(other):
             mark[own] = True
@@ -186,9 +180,8 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             common = np.add.reduceat(mark[token[spread(edges[other], each)]].astype(np.int64), np.cumsum(each) - each)
             mark[own] = False
             for x in other[(100 + percent) * common >= percent * (each + len(own))].tolist():
-                a, b = root(mine), root(x)
-                if a != b:
-                    parent[max(a, b)] = min(a, b)
+                if group[mine] != group[x]:
+                    group[group == group[mine]] = group[x]
                     pairs.append((mine, x))
         for k, t in enumerate(reach):
             postings[max(1, k - base + 1)][t].append(mine)
