@@ -7,8 +7,9 @@ rule out their windows. What is left is cut into short passages, gathered by anc
 and each gathered block gets an index that says which windows are the first of their
 kind. All other windows repeat earlier text.
 
-Copies of a passage are put together before the shuffle, so a passage that a third
-of all documents share reaches its index once.
+Copies of a passage are put together before the shuffle, a portion of each task at a
+time, and once more after it, so a passage that a third of all documents share reaches
+its index once.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from telemark.session import Scratch
 
 #: Bytes of gathered passages that get one index.
 INDEX_BYTES = 1 << 20
+#: Bytes of cut passages among which a task puts copies together before the shuffle.
+PORTION_BYTES = 1 << 25
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -111,6 +114,33 @@ def _anchor_rows(kind: Kind) -> Callable:
     return find
 
 
+def _without_copies(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each passage: its first in the order of the corpus."""
+    table = pa.Table.from_batches(batches)
+    order = np.lexsort([table.column(c).to_numpy() for c in ("start", "version", "doc")])
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    first = table.select(["anchor", "passage"]).append_column("place", pa.array(place)).group_by(["anchor", "passage"]).aggregate([("place", "min")])
+    at = pa.array(order[first.column("place_min").to_numpy()])
+    rest = [table.column(c).take(at) for c in ("doc", "version", "start")]
+    yield from pa.table([first.column("anchor"), first.column("passage"), *rest], names=["anchor", "passage", "doc", "version", "start"]).to_batches()
+
+
+def _portions(cut: Callable) -> Callable:
+    """Put copies of passages together in portions of bounded size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in cut(batches):
+            held.append(batch)
+            size += batch.nbytes
+            if size >= PORTION_BYTES:
+                yield from _without_copies(held)
+                held, size = [], 0
+        if held:
+            yield from _without_copies(held)
+    return run
+
+
 def _passage_rows(kind: Kind, text_col: str) -> Callable:
     """Cut out the windows that may repeat, with the units around them."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +164,7 @@ def _passage_rows(kind: Kind, text_col: str) -> Callable:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor), passage, batch.column("doc").take(row), batch.column("version").take(row), pa.array(start.astype(np.int32))],
                     ["anchor", "passage", "doc", "version", "start"])
-    return cut
+    return _portions(cut)
 
 
 #: Takes passages (all units, where each passage begins, which windows are whole) in the
@@ -208,20 +238,24 @@ def with_repeats(docs: DataFrame, kind: Kind, index: Index, *, id_col: str, text
     every = scratch.table(
         docs.select(doc.alias("doc"), version.alias("version"), F.col(text_col).alias("text"))
         .mapInArrow(_anchor_rows(kind), "doc long, version int, start int, end int, anchor long")
-    ).repartition("anchor")  # counting anchors and picking the repeated ones read one exchange
+    )
+    listed = scratch.last
+    every = every.repartition("anchor")  # counting anchors and picking the repeated ones read one exchange
     again = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     maybe = scratch.table(
         every.join(again, "anchor", "left_semi").groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("maybe"))
     )
+    scratch.discard(listed)
     # Documents are shuffled once: cutting passages and marking repeats read the same exchange.
     joined = docs.select(F.struct("*").alias("row"), doc.alias("doc"), version.alias("version")).join(maybe.hint("shuffle_hash"), key, "left")
     passages = (
         joined.mapInArrow(_passage_rows(kind, text_col), "anchor long, passage binary, doc long, version int, start int")
+        .repartition("anchor")  # serves the grouping and the index alike
         .groupBy("anchor", "passage").agg(F.min(F.struct("doc", "version", "start")).alias("first"))
         .select("anchor", "passage", "first.*")
     )
     fresh = (
-        passages.repartition("anchor").sortWithinPartitions("anchor")
+        passages.sortWithinPartitions("anchor")
         .mapInArrow(_indexed(kind, index), "doc long, version int, start int, end int")
         .groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("fresh"))
     )
