@@ -68,3 +68,14 @@ def test_replies_find_what_they_quote(spark):
     assert found == {
         (1, 0): ("Hello there\nall", None, 0, 0), (1, 1): ("Hi!", 0, 0, 1), (1, 2): ("How are you?", 1, 0, 2), (1, 3): ("Strange", None, 3, 0),
         (1, 4): ("Fine", 2, 0, 3), (2, 0): ("Other thread", None, 0, 0), (None, None): ("", None, None, 0)}
+
+
+def test_replies_find_the_message_of_which_they_quote_a_part(spark):
+    # A made-up exchange of messages.
+    said = [
+        (0, "Hi all,\nthe pump leaks.\n\nIt began on Monday\nafter the storm.\nWho can look?"), (1, "Hi all,\nlunch is ready"),
+        (2, "> the pump leaks.\nWhere?"), (3, "> It began on  Monday after\n> the storm.\nNo, before"),
+        (4, "> the pump leaks.\nYes\n> Who can look?\nI can"), (5, "> Hi all,\n> the pump leaks.\nStill?"), (6, "> lunch is ready\n> the pump leaks.\n> Who can look?\nBoth"),
+        (7, "> It began\n> on Monday after\n> the storm.\n>\n> lunch is ready\nSo?")]
+    rows = spark.createDataFrame([(1, turn, "a", text) for turn, text in said], "conv_id long, turn long, role string, text string")
+    assert {r.turn: r.reply_to for r in reply_threads(rows).collect()} == {0: None, 1: None, 2: 0, 3: 0, 4: 0, 5: 0, 6: 0, 7: 0}
