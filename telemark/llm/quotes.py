@@ -22,7 +22,9 @@ def passages(text: Column) -> Column:
     runs = lambda x, at: F.transform(at, lambda k, n: F.struct(
         F.get(x, k - 1)["level"].alias("level"),
         F.array_join(F.slice(x, k, F.coalesce(F.get(at, n + 1), F.size(x) + 1) - k)["text"], "\n").alias("text")))
-    return runs(lines, starts(lines))
+    # As an argument of a function, a value is computed once for all uses.
+    once = lambda value, use: F.get(F.transform(F.array(value), use), 0)
+    return once(lines, lambda x: once(starts(x), lambda at: runs(x, at)))
 
 
 def _same(text: Column) -> Column:
@@ -57,7 +59,7 @@ def _quote_origins(split: DataFrame) -> DataFrame:
     quoted = _keyed(each.where("level > 0").select("conv", "turn", "level", F.xxhash64("text").alias("passage"), F.inline(parts)))
     # At one turn quotes come first, so they see only what was said before.
     before = Window.partitionBy("conv", "one", "two").orderBy("turn", F.col("level").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = quoted.unionByName(own, allowMissingColumns=True).withColumn("origin", F.first("origin", ignorenulls=True).over(before)).where("level is not null")
+    found = quoted.unionByName(own, allowMissingColumns=True).withColumn("origin", F.last("origin", ignorenulls=True).over(before)).where("level is not null")
     passage = ["conv", "turn", "level", "passage"]
     whole = F.max(F.when(F.col("paragraph").isNull(), F.col("origin"))).over(Window.partitionBy(*passage))
     paragraph = F.max(F.when(~F.col("line"), F.col("origin"))).over(Window.partitionBy(*passage, "paragraph"))
@@ -71,30 +73,28 @@ def reply_threads(messages: DataFrame, *, conversation_col: str = "conv_id", tur
 
     Gives (conversation, turn, role, text, quotes, reply_to, thread, depth). A quoted passage
     belongs to the message before it, in the same conversation, that says it or most of its lines.
-    Whole messages, paragraphs and single lines can be quoted; a passage belongs to the first
-    message that has it. ``reply_to`` is the latest such turn at the outermost quote
-    level that has any; ``thread`` is the turn where the chain of replies began, and ``depth`` its
-    length. Sorted by conversation, thread and turn, every reply follows what it replies to.
+    Whole messages, paragraphs and single lines can be quoted; of several messages that say
+    the same, the latest before the quote is meant. ``reply_to`` is the latest such turn at the
+    outermost quote level that has any; ``thread`` is the turn where the chain of replies began,
+    and ``depth`` its length. Sorted by conversation, thread and turn, every reply follows what it replies to.
 
     Case and white space don't count in quotes. A quote that nobody wrote is taken off
-    all the same. Messages without conversation or turn are linked with nothing. Of
-    repeated turns, links go by the one with the earliest reply.
+    all the same. Messages without conversation or turn are linked with nothing.
+    Repeated turns are linked as one message.
     """
     scratch = Scratch(messages.sparkSession, "quotes")
     split = scratch.table(messages.select(
         F.col(conversation_col).alias("conv"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), passages(F.col(text_col)).alias("passages")))
     own = F.filter("passages", lambda p: p["level"] == 0)
     parents = _quote_origins(split).groupBy("conv", "turn").agg(F.min(F.struct("level", (-F.col("origin")).alias("last"))).alias("best"))
-    links = scratch.table(parents.select("conv", "turn", (-F.col("best.last")).alias("reply_to"), (-F.col("best.last")).alias("thread"), F.lit(1).alias("depth")))
-    while True:
-        # Each round doubles how far back a message sees.
-        further = links.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("root"), F.col("depth").alias("more"))
-        longer = scratch.table(links.join(further, ["conv", "thread"], "left").select(
-            "conv", "turn", "reply_to", F.coalesce("root", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("root").isNotNull().alias("moved")))
-        links = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            break
-    return split.join(links, ["conv", "turn"], "left").select(
+    links = scratch.table(parents.select("conv", "turn", (-F.col("best.last")).alias("reply_to"), (-F.col("best.last")).alias("thread"), F.lit(1).alias("depth"), F.lit(True).alias("open")))
+    while not links.where("open").isEmpty():
+        # Each round doubles how far back a message sees, until it sees where its thread began.
+        further = links.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("root"), F.col("depth").alias("more"), F.col("open").alias("goes_on"))
+        longer = links.where("open").join(further, ["conv", "thread"], "left").select(
+            "conv", "turn", "reply_to", F.coalesce("root", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("goes_on", F.lit(False)).alias("open"))
+        links = scratch.table(longer.unionByName(links.where("not open")))
+    return split.join(links.drop("open"), ["conv", "turn"], "left").select(
         F.col("conv").alias(conversation_col), F.col("turn").alias(turn_col), F.col("role").alias(role_col),
         F.trim(F.array_join(F.transform(own, lambda p: p["text"]), "\n")).alias("text"),
         F.size(F.filter("passages", lambda p: p["level"] > 0)).alias("quotes"), "reply_to",

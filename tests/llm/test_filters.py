@@ -79,3 +79,11 @@ def test_replies_find_the_message_of_which_they_quote_a_part(spark):
         (7, "> It began\n> on Monday after\n> the storm.\n>\n> lunch is ready\nSo?")]
     rows = spark.createDataFrame([(1, turn, "a", text) for turn, text in said], "conv_id long, turn long, role string, text string")
     assert {r.turn: r.reply_to for r in reply_threads(rows).collect()} == {0: None, 1: None, 2: 0, 3: 0, 4: 0, 5: 0, 6: 0, 7: 0}
+
+
+def test_a_quote_of_repeated_words_means_the_latest_message_that_has_them(spark):
+    # A made-up exchange of messages.
+    said = [(0, "Shall we?"), (1, "Thanks"), (2, "> Thanks\nSure"), (6, "And now?"), (7, "> And now?\nThanks"), (8, "> thanks\nThanks"), (9, "Thanks")]
+    rows = spark.createDataFrame([(1, turn, "a", text) for turn, text in said], "conv_id long, turn long, role string, text string")
+    found = {r.turn: (r.reply_to, r.thread, r.depth) for r in reply_threads(rows).collect()}
+    assert found == {0: (None, 0, 0), 1: (None, 1, 0), 2: (1, 1, 1), 6: (None, 6, 0), 7: (6, 6, 1), 8: (7, 6, 2), 9: (None, 9, 0)}
