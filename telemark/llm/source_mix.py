@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,22 @@ def _exponent(shares: DataFrame, entropy: float) -> float:
     return low
 
 
+def _flattest(shares: DataFrame, passes: Callable[[float, float], float], repetitions: float) -> float:
+    """The least exponent at which the rarest source is passed through ``repetitions`` times at most.
+
+    ``passes`` takes an exponent and the sum of all weights before they are normalised. It
+    falls as the exponent grows, so the interval is cut as for the entropy.
+    """
+    low, high = 0.0, 1.0
+    for _ in range(PASSES):
+        width = (high - low) / SECTIONS
+        tried = [low + width * k for k in range(SECTIONS)]
+        norms = shares.agg(*[F.sum(F.pow("share", F.lit(a))) for a in tried]).first()
+        kept = [a for a, norm in zip(tried, norms) if passes(a, norm) <= repetitions]
+        low, high = (max(low, kept[0] - width), kept[0]) if kept else (tried[-1], high)
+    return high
+
+
 def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", entropy: float | None = None,
                 repetitions: float | None = None, budget: int | None = None, blocks: int = 256, seed: int = 0) -> DataFrame:
     """A training order in which every stretch holds the sources at their target weights.
@@ -37,7 +54,8 @@ def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     Weights are the sources' shares of words, raised to an exponent and normalised. The
     exponent meets ``entropy`` (a share of the largest possible, 0 to 1), or is the flattest
     that repeats no document more than ``repetitions`` times. ``budget`` is the number of words
-    to lay out; by default as many as give every document a place.
+    to lay out; by default as many as give every document a place. A budget that needs more
+    repetitions at any exponent is an error.
 
     Gives one row for each time that a document is used: (id, source, words, weight, copy,
     block, place). Sort by block and place. Each source runs through its documents in a random
@@ -55,18 +73,19 @@ def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     total = sizes.agg(F.sum("all")).first()[0] or 1
     shares = scratch.table(sizes.withColumn("share", F.col("all") / total))
     ends = shares.agg(F.count(F.lit(1)).alias("n"), F.min("share").alias("least"), F.max("share").alias("most")).first()
+    asked = lambda a, norm: float(budget) if budget is not None else total * (ends.most or 1.0) ** (1 - a) * norm
+    if repetitions is not None and ends.n and asked(1.0, 1.0) > repetitions * total:
+        raise ValueError(f"{asked(1.0, 1.0):.0f} words can't be laid out from {total} with {repetitions} repetitions at most")
     exponent = 1.0
     if ends.n > 1 and ends.most > ends.least:
         if entropy is not None:
             exponent = _exponent(shares, entropy * math.log(ends.n))
         if repetitions is not None:
-            # With a place for every document, the rarest source repeats (most / least) ** (1 - exponent) times.
-            flattest = max(0.0, 1 - math.log(repetitions) / math.log(ends.most / ends.least))
+            flattest = _flattest(shares, lambda a, norm: ends.least ** (a - 1) / norm * asked(a, norm) / total, repetitions)
             exponent = max(exponent, flattest) if entropy is not None else flattest
     norm = shares.agg(F.sum(F.pow("share", F.lit(exponent)))).first()[0] or 1.0
     weight = F.pow("share", F.lit(exponent)) / norm
-    asked = float(budget) if budget is not None else total * (ends.most or 1.0) ** (1 - exponent) * norm
-    weights = shares.select(F.col("source").alias("of"), "all", weight.alias("weight"), (weight * asked / F.col("all")).alias("passes"))
+    weights = shares.select(F.col("source").alias("of"), "all", weight.alias("weight"), (weight * asked(exponent, norm) / F.col("all")).alias("passes"))
 
     # Where each step begins in a pass through its source, in words; a source has at most STEPS of them.
     before = steps.groupBy("source").agg(F.array_sort(F.collect_list(F.struct("step", "here"))).alias("steps"))

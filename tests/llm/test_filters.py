@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from telemark.llm.quotes import reply_threads
@@ -58,6 +59,16 @@ def test_every_block_holds_the_target_mix(spark):
     assert mix_sources(docs.limit(0), repetitions=2.0).isEmpty()
 
 
+def test_no_document_repeats_too_often_under_a_larger_budget(spark):
+    docs = spark.createDataFrame([(k, "w " * 10, "en", "small" if k % 10 == 0 else "big", 20) for k in range(2000)], DOCUMENTS)
+    used = mix_sources(docs, repetitions=3.0, budget=40_000).groupBy("source").agg(F.max("copy").alias("copy"), F.sum("words").alias("words")).collect()
+    found = {r.source: r for r in used}
+    assert found["small"].copy == 2 and found["small"].words == pytest.approx(6000, rel=0.02)
+    assert found["big"].copy == 1 and found["big"].words == pytest.approx(34_000, rel=0.02)
+    with pytest.raises(ValueError, match="repetitions"):
+        mix_sources(docs, repetitions=3.0, budget=70_000)
+
+
 def test_replies_find_what_they_quote(spark):
     # A made-up exchange of messages.
     said = [
