@@ -28,15 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles: the one of least id.
 
-    Of rows with one id, one stays. Documents without an id stay.
+    Different texts under one id are different documents; of rows with equal id and text,
+    one stays. Documents without an id stay.
     """
-    groups = similar_groups(docs, size=5, percent=80)
-    chosen = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    chosen = Scratch(spark, "chosen").table(chosen)
-    kept = docs.join(chosen.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+    keyed = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = similar_groups(keyed, id_col="_key", size=5, percent=80).groupBy("_key", "component_id").agg(F.count(F.lit(1)).alias("rows"))
+    ids = keyed.select("_key", "doc_id").distinct()
+    chosen = groups.join(ids, "_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "_key", "rows")).alias("first"))
+    chosen = Scratch(spark, "chosen").table(chosen.select("first.*"))
+    kept = keyed.join(chosen.select("_key").hint("shuffle_hash"), "_key", "left_semi")
     if not chosen.where("rows > 1").isEmpty():
-        kept = kept.dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null"))
+        kept = kept.dropDuplicates(["_key"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

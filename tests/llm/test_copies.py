@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies
 from telemark.llm.benchmark_leaks import benchmark_matches
 from telemark.llm.byte_repeats import maximal_repeats, repeated_bytes, without_ranges
 from telemark.llm.components import components
 from telemark.llm.jaccard_join import similar_groups
 from telemark.llm.vector_join import similar_vectors
 from telemark.llm.word_repeats import repeated_words
-from tests.llm.conftest import DOCUMENTS
+from tests.llm.conftest import DOCUMENTS, prose
 
 SPACE = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -89,6 +91,15 @@ def test_groups_are_those_of_comparing_all_pairs(spark, documents, corpus, size,
     assert {tuple(row) for row in found} == want and len(found) == len(corpus)
 
 
+def test_different_texts_under_one_id_are_no_near_copies(spark):
+    rng = random.Random(5)
+    one, two, three = (" ".join(prose(rng, 50)) for _ in range(3))
+    rows = [(1, one), (2, two), (2, three), (2, three), (3, one), (4, two), (5, three), (None, one), (6, None)]
+    docs = spark.createDataFrame([(k, text, "en", "s", 0) for k, text in rows], DOCUMENTS)
+    kept = [(r.doc_id, r.text) for r in drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, two), (2, three), (None, one), (6, None)], key=str)
+
+
 def test_leaks_are_whole_short_items_and_windows_of_long_ones(spark):
     long = [f"b{k}" for k in range(30)]
     items = spark.createDataFrame([(1, " ".join(long)), (2, "Short, item!"), (3, ""), (4, None), (None, "lone words")], "item_id long, text string")
