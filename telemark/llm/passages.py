@@ -234,10 +234,10 @@ def with_repeats(docs: DataFrame, kind: Kind, index: Index, *, id_col: str, text
     scratch = Scratch(docs.sparkSession, "repeats")
     doc, key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))), ["doc", "version"]
     unique = docs.groupBy(doc).count().where("count > 1").isEmpty()
-    version = F.lit(0) if unique else F.hash(text_col)
+    version = F.lit(0).cast("long") if unique else F.xxhash64(text_col)
     every = scratch.table(
         docs.select(doc.alias("doc"), version.alias("version"), F.col(text_col).alias("text"))
-        .mapInArrow(_anchor_rows(kind), "doc long, version int, start int, end int, anchor long")
+        .mapInArrow(_anchor_rows(kind), "doc long, version long, start int, end int, anchor long")
     )
     listed = scratch.last
     every = every.repartition("anchor")  # counting anchors and picking the repeated ones read one exchange
@@ -249,14 +249,14 @@ def with_repeats(docs: DataFrame, kind: Kind, index: Index, *, id_col: str, text
     # Documents are shuffled once: cutting passages and marking repeats read the same exchange.
     joined = docs.select(F.struct("*").alias("row"), doc.alias("doc"), version.alias("version")).join(maybe.hint("shuffle_hash"), key, "left")
     passages = (
-        joined.mapInArrow(_passage_rows(kind, text_col), "anchor long, passage binary, doc long, version int, start int")
+        joined.mapInArrow(_passage_rows(kind, text_col), "anchor long, passage binary, doc long, version long, start int")
         .repartition("anchor")  # serves the grouping and the index alike
         .groupBy("anchor", "passage").agg(F.min(F.struct("doc", "version", "start")).alias("first"))
         .select("anchor", "passage", "first.*")
     )
     fresh = (
         passages.sortWithinPartitions("anchor")
-        .mapInArrow(_indexed(kind, index), "doc long, version int, start int, end int")
+        .mapInArrow(_indexed(kind, index), "doc long, version long, start int, end int")
         .groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("fresh"))
     )
     columns = [F.col(f"row.`{c}`") for c in docs.columns if c != out_col]

@@ -57,6 +57,16 @@ def test_repeated_rows_and_used_ids_keep_their_rows(documents, corpus):
     assert found.count() == len(corpus)
 
 
+def test_texts_under_one_id_with_equal_short_hashes_stay_apart(spark):
+    first, other = (" ".join(prose(random.Random(k), 60)) for k in (1, 2))
+    texts = [first + " w6967", other + " w163348"]
+    docs = spark.createDataFrame([(1, first), *[(2, text) for text in texts]], "doc_id long, text string")
+    assert docs.where("doc_id = 2").select(F.hash("text")).distinct().count() == 1
+    for find, size in ((repeated_words, 60), (repeated_bytes, len(first))):
+        found = {r.text: [tuple(x) for x in r.repeats] for r in find(docs).collect()}
+        assert found == {first: [], texts[0]: [(0, size)], texts[1]: []}
+
+
 def test_maximal_repeats_give_all_places():
     data = np.frombuffer(b"xabcdeYabcdeZabcdQ", np.uint8)
     length, members, place = maximal_repeats(data, np.array([0, len(data)]), 4)
