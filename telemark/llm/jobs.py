@@ -14,6 +14,8 @@ from telemark.llm.benchmark_leaks import benchmark_matches
 from telemark.llm.byte_repeats import repeated_bytes
 from telemark.llm.jaccard_join import similar_groups
 from telemark.llm.passages import spans
+from telemark.llm.phrases import collocations
+from telemark.llm.rule_votes import voted_quality
 from telemark.llm.site_quality import site_quality
 from telemark.llm.source_mix import mix_sources
 from telemark.llm.units import NOT_SPACE, blocks, covered, words
@@ -133,3 +135,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """A training order of all documents that raises small sources, up to three uses of a document."""
     return mix_sources(table(spark, folder, "documents"), repetitions=REPETITIONS)
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to keep, by rules weighted for how right each of them proves."""
+    return voted_quality(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality", "votes")
+
+
+def set_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best set phrases of two or three words in each language."""
+    return collocations(table(spark, folder, "documents"))
