@@ -129,23 +129,22 @@ class Accuracies:
 def fit_accuracies(votes: np.ndarray, texts: np.ndarray, rounds: int = ROUNDS) -> Accuracies:
     """Expectation-maximisation over patterns of votes (one row each) and the number of texts with each pattern.
 
-    It starts from the majority of votes. A little evidence that each rule is better than
-    chance is added in every round, so that good and bad can't change places and a rule
-    that always abstains has no weight. Without texts this evidence is all there is.
+    It starts from the belief that rules are better than chance, and that a vote against a
+    text says more than one for it. The same belief counts as a few texts in every round, so
+    that good and bad can't change places and a rule that always abstains has no weight.
     """
     chosen = np.stack([votes == vote for vote in (BAD, ABSTAIN, GOOD)], axis=2).astype(float)
-    belief = np.array([[2.0, 1.0, 1.0], [1.0, 1.0, 2.0]])[:, None, :] * (1 + 0.001 * texts.sum())
-    good = 1 / (1 + np.exp(-votes.sum(axis=1, dtype=float)))
+    belief = np.array([[0.5, 0.25, 0.25], [0.05, 0.25, 0.7]])[:, None, :].repeat(votes.shape[1], axis=1)
+    found, good = Accuracies(0.5, belief), np.full(len(votes), np.nan)
     for _ in range(rounds):
-        weight = np.stack([texts * (1 - good), texts * good])
-        counts = np.einsum("cp,prv->crv", weight, chosen) + belief
-        found = Accuracies(float((weight[1].sum() + 1) / (texts.sum() + 2)), counts / counts.sum(axis=2, keepdims=True))
         start, step = found.log_odds()
         new = 1 / (1 + np.exp(-np.clip(start + np.einsum("prv,rv->p", chosen, step), -500, 500)))
-        settled = np.abs(new - good).max(initial=0) < 1e-9
-        good = new
-        if settled:
+        if np.abs(new - good).max(initial=0) < 1e-9:
             break
+        good = new
+        weight = np.stack([texts * (1 - good), texts * good])
+        counts = np.einsum("cp,prv->crv", weight, chosen) + (2 + 0.001 * texts.sum()) * belief
+        found = Accuracies(float((weight[1].sum() + 1) / (texts.sum() + 2)), counts / counts.sum(axis=2, keepdims=True))
     return found
 
 
