@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 WORK_SUBDIR = "telemark"
@@ -64,6 +67,24 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+_opened: list[Scratch] = []
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove at the end all intermediate tables that jobs write inside.
+
+    Results that were computed lazily from them must be written before.
+    """
+    before = len(_opened)
+    try:
+        yield
+    finally:
+        for scratch in _opened[before:]:
+            scratch.close()
+        del _opened[before:]
+
+
 class Scratch:
     """Folders for intermediate tables of one job run, below the shared work folder.
 
@@ -77,6 +98,7 @@ class Scratch:
         self.spark = spark
         self.base = work_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
         self.count = 0
+        _opened.append(self)
 
     def table(self, df):
         self.count += 1
