@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemark.llm.batches import whole_keys
+from telemark.llm.batches import tidy, whole_keys
 from telemark.llm.components import components
 from telemark.llm.units import NOT_SPACE, Block, blocks, grams, mix, spread, words
 from telemark.session import Scratch
@@ -214,7 +214,7 @@ def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     last = (1 << 63) - 1
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("doc"), F.hash(text_col).alias("version"), F.col(text_col).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = scratch.table(texts.mapInArrow(_pack(size, parts), "block long, part int, codes binary, texts binary"))
+    packed = scratch.table(texts.mapInArrow(tidy(_pack(size, parts)), "block long, part int, codes binary, texts binary"))
     lonely = packed.where("part >= 0").groupBy("part").applyInArrow(_lonely, "block long, part int, texts binary")
     every = scratch.table(
         packed.where("part < 0").select("block", "part", "texts").union(lonely)
@@ -244,7 +244,7 @@ def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                               lambda k: F.xxhash64("component", F.least(k, "piece"), F.greatest(k, "piece")))).alias("cell"))
     pairs = (
         sets.join(cells, "doc").select("cell", "doc", "sets").repartition("cell").sortWithinPartitions("cell")
-        .mapInArrow(_join_islands(percent), "a long, b long")
+        .mapInArrow(tidy(_join_islands(percent)), "a long, b long")
     )
     groups = components(pairs.union(copies.where("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b"))))
     found = every.join(groups, every["doc"] == groups["node"], "left").select("doc", "n", F.coalesce("component", "doc").alias("component"))

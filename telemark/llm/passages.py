@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemark.llm.batches import whole_keys
+from telemark.llm.batches import tidy, whole_keys
 from telemark.llm.units import NOT_SPACE, Block, blocks, byte_codes, covered, grams, spread, words
 from telemark.session import Scratch
 
@@ -237,7 +237,7 @@ def with_repeats(docs: DataFrame, kind: Kind, index: Index, *, id_col: str, text
     version = F.lit(0).cast("long") if unique else F.xxhash64(text_col)
     every = scratch.table(
         docs.select(doc.alias("doc"), version.alias("version"), F.col(text_col).alias("text"))
-        .mapInArrow(_anchor_rows(kind), "doc long, version long, start int, end int, anchor long")
+        .mapInArrow(tidy(_anchor_rows(kind)), "doc long, version long, start int, end int, anchor long")
     )
     listed = scratch.last
     every = every.repartition("anchor")  # counting anchors and picking the repeated ones read one exchange
@@ -249,15 +249,15 @@ def with_repeats(docs: DataFrame, kind: Kind, index: Index, *, id_col: str, text
     # Documents are shuffled once: cutting passages and marking repeats read the same exchange.
     joined = docs.select(F.struct("*").alias("row"), doc.alias("doc"), version.alias("version")).join(maybe.hint("shuffle_hash"), key, "left")
     passages = (
-        joined.mapInArrow(_passage_rows(kind, text_col), "anchor long, passage binary, doc long, version long, start int")
+        joined.mapInArrow(tidy(_passage_rows(kind, text_col)), "anchor long, passage binary, doc long, version long, start int")
         .repartition("anchor")  # serves the grouping and the index alike
         .groupBy("anchor", "passage").agg(F.min(F.struct("doc", "version", "start")).alias("first"))
         .select("anchor", "passage", "first.*")
     )
     fresh = (
         passages.sortWithinPartitions("anchor")
-        .mapInArrow(_indexed(kind, index), "doc long, version long, start int, end int")
+        .mapInArrow(tidy(_indexed(kind, index)), "doc long, version long, start int, end int")
         .groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("fresh"))
     )
-    columns = [F.col(f"row.`{c}`") for c in docs.columns if c != out_col]
+    columns = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() != out_col.lower()]
     return joined.join(fresh.hint("shuffle_hash"), key, "left").select(*columns, _repeats(kind)(F.col(f"row.`{text_col}`"), "maybe", "fresh").alias(out_col))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemark.llm.batches import tidy
 from telemark.llm.units import Block, Words, blocks, grams, mix, words
 from telemark.session import Scratch
 
@@ -30,9 +31,9 @@ TOP = 2000
 #: The bitmap of surviving phrases has 2**FILTER_BITS bits (16 MB), however large the corpus is.
 FILTER_BITS = 27
 #: Text that one range of fingerprints is sized for.
-RANGE_BYTES = 1 << 24
+RANGE_BYTES = 1 << 22
 #: Counters that a task holds before it sends them on.
-HELD = 1 << 21
+HELD = 1 << 20
 #: Shares that the lookup of a single word is divided into, as some words are in very many phrases.
 SALTS = 16
 
@@ -133,7 +134,7 @@ def _partial_summaries(range_bits: int, longest: int) -> Callable[[Iterator[pa.R
         if size:
             yield packed(*added(*map(np.concatenate, zip(*held))))
 
-    return run
+    return tidy(run)
 
 
 def _survivors(range_bits: int, least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -146,22 +147,33 @@ def _survivors(range_bits: int, least: int) -> Callable[[Iterator[pa.RecordBatch
         return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["part", "bits"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, mass, summary = None, 0, None
+        part, mass, summary, held = None, 0, None, []
+
+        def merge() -> None:
+            if held:
+                summary.merge(*map(np.concatenate, zip(*held)))
+                held.clear()
+
         for batch in batches:
-            for key, more, codes, counts in zip(*(column.to_pylist() for column in batch.columns)):
-                if key != part:
+            for row in range(batch.num_rows):
+                key, more, codes, counts = (column[row] for column in batch.columns)
+                if key.as_py() != part:
                     if summary is not None:
+                        merge()
                         yield marked(part, summary)
-                    part, mass, summary = key, 0, None
-                if codes is None:
-                    mass += more
+                    part, mass, summary = key.as_py(), 0, None
+                if not codes.is_valid:
+                    mass += more.as_py()
                     continue
                 summary = summary or Summary(2 * mass // least + 1)
-                summary.merge(np.frombuffer(codes, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64))
+                held.append((np.frombuffer(codes.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), np.uint32)))
+                if sum(len(codes) for codes, _ in held) > HELD // 4:
+                    merge()
+            merge()
         if summary is not None:
             yield marked(part, summary)
 
-    return run
+    return tidy(run)
 
 
 class Tally:
@@ -221,7 +233,7 @@ def _exact_counts(sent, longest: int) -> Callable[[Iterator[pa.RecordBatch]], It
         if tally.rows:
             yield tally.batch()
 
-    return run
+    return tidy(run)
 
 
 def frequent_phrases(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", longest: int = LONGEST, least: int = LEAST) -> DataFrame:

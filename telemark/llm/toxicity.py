@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemark.llm.batches import tidy
 from telemark.llm.units import LETTERS, blocks, grams, mix, words
 
 #: Hashed features; weights are sent to all executors, so this bounds their size (12 bytes each).
@@ -101,7 +102,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     found = (
         texts.join(F.broadcast(chosen), "id").select("text", "label")
         .repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
-        .mapInArrow(_fit, "feature long, weight double").toPandas()
+        .mapInArrow(tidy(_fit), "feature long, weight double").toPandas()
     )
     weight = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
     weight[found["feature"].to_numpy(np.int64)] = found["weight"]
