@@ -96,6 +96,38 @@ def neighbour(
     return out.drop(*parts)
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[str], bucket: Column) -> DataFrame:
+    """Turn the ``sums`` columns into running totals of each key, the row itself included.
+
+    Like :func:`neighbour`, totals run inside (key, bucket), and each bucket starts from
+    the sums of the earlier ones, taken from one row per bucket. Rows that are equal in
+    ``order`` are added in any order. Null keys form one key.
+    """
+    keyed, kcols = null_safe_keys(df, keys)
+    keyed = keyed.withColumn(BUCKET, bucket)
+    parts = kcols + [BUCKET]
+    inner = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*kcols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    each = keyed.groupBy(*parts).agg(*[F.sum(c).alias(f"_in_{c}") for c in sums])
+    carried = each.select(*parts, *[F.sum(f"_in_{c}").over(before).alias(f"_from_{c}") for c in sums])
+    rows = keyed.withColumns({c: F.sum(c).over(inner) for c in sums}).join(carried, on=parts)
+    return rows.withColumns({c: F.col(c) + F.coalesce(f"_from_{c}", F.lit(0)) for c in sums}).select(*df.columns)
+
+
+def values_at_shares(df: DataFrame, group: Sequence[str], value: str, shares: dict[str, tuple[int, int]], bucket: Column) -> DataFrame:
+    """Exact order statistics: per group ``n`` and, for each (a, b) of ``shares``, the value at rank ceil(a * n / b).
+
+    Equal values are counted before they are ordered, and running counts are split by
+    ``bucket`` (non-decreasing in the value), so a group of any size spreads over tasks.
+    Group columns must not be null.
+    """
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_upto"))
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_totals(counts, group, [value], ["_upto"], bucket).join(sizes, on=list(group))
+    reached = {name: F.col("_upto") * b >= F.col("n") * a for name, (a, b) in shares.items()}
+    return ranked.groupBy(*group, "n").agg(*[F.min(F.when(at, F.col(value))).alias(name) for name, at in reached.items()])
+
+
 # Buckets that each keep their own top rows before the final ranking.
 TOP_BUCKETS = 64
 

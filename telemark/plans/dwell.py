@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark.operators import dwell as ops
-from telemark.operators import zones
+from telemark.operators import stops, sweep, zones
 from telemark.session import use_utc, work_path
 from telemark.sources import read_table
 
@@ -213,3 +213,23 @@ def vehicle_trips(spark: SparkSession, root: str) -> DataFrame:
     from telemark.operators.trips import vehicle_trips as trips
 
     return trips(ops.grid_bins(_fixes(spark, root)))
+
+
+def _zoned(spark: SparkSession, root: str) -> DataFrame:
+    return zones.dwell_zones(ops.cell_totals(_cell_dwell(spark, root)))
+
+
+def zone_peak_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """The most vehicles at once in each zone of busy cells, and when: how large a parking area has to be."""
+    return sweep.zone_peaks(ops.fix_intervals(stops.known_fixes(_fixes(spark, root))), _zoned(spark, root))
+
+
+def vehicle_stop_durations(spark: SparkSession, root: str) -> DataFrame:
+    """How long each vehicle stops at each place, parked or with the engine running: where to set a stop threshold."""
+    ignition = read_table(spark, root, "vehicle_ignition")
+    return stops.stop_durations(stops.known_fixes(_fixes(spark, root)), _zoned(spark, root), ignition)
+
+
+def trip_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """How often vehicles drive from each parking zone to each other one, and how long that takes."""
+    return stops.trip_matrix(stops.known_fixes(_fixes(spark, root)), _zoned(spark, root))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemark.functions.identity import small_letters
 from telemark.operators import energy as ops
-from telemark.operators import profiles
+from telemark.operators import profiles, sweep
 from telemark.session import use_utc
 from telemark.sources import read_table
 
@@ -185,3 +186,9 @@ def meter_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
 def meter_load_profile(spark: SparkSession, root: str) -> DataFrame:
     """Each home's typical energy per local weekday and hour."""
     return profiles.load_profile(_hourly(spark, root))
+
+
+def combined_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load of all meters together per UTC hour, to find the peak that they share."""
+    readings = _readings(spark, root).withColumn("home_id", small_letters(F.col("home_id")))
+    return sweep.combined_load(ops.power_series(readings))

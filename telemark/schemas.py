@@ -1,4 +1,4 @@
-"""Declared schemas of the four telemetry tables.
+"""Declared schemas of the telemetry tables.
 
 Reads always use these, so a file whose columns change type fails instead of
 being silently re-typed.
@@ -29,6 +29,27 @@ METER_READINGS = T.StructType(
     ]
 )
 
+VEHICLE_IGNITION = T.StructType(
+    [
+        T.StructField("vin", T.StringType()),
+        T.StructField("event_ts", T.TimestampType()),
+        T.StructField("ignition_on", T.BooleanType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("seq", T.LongType()),
+    ]
+)
+
+METER_EXPORTS = T.StructType(
+    [
+        T.StructField("row_id", T.LongType()),
+        T.StructField("ts", T.StringType()),
+        T.StructField("home_id", T.StringType()),
+        T.StructField("home_name", T.StringType()),
+        T.StructField("accumulated_consumption", T.StringType()),
+        T.StructField("last_meter_consumption", T.StringType()),
+    ]
+)
+
 IMAGES = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -48,7 +69,9 @@ CAMERA_SITES = T.StructType(
 
 TABLES = {
     "vehicle_telemetry": VEHICLE_TELEMETRY,
+    "vehicle_ignition": VEHICLE_IGNITION,
     "meter_readings": METER_READINGS,
+    "meter_exports": METER_EXPORTS,
     "images": IMAGES,
     "camera_sites": CAMERA_SITES,
 }

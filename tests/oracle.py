@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["vehicle_telemetry", "meter_readings", "images", "camera_sites"]
+TABLES = ["vehicle_telemetry", "vehicle_ignition", "meter_readings", "meter_exports", "images", "camera_sites"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
