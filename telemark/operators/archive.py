@@ -9,6 +9,7 @@ by :func:`fetch_frames` for chosen frames, late in the plan.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
@@ -114,13 +115,15 @@ def frames_on_day(images: DataFrame, day: dt.date | str, tz: str = DEFAULT_TZ) -
 def fetch_frames(images: DataFrame, keys: DataFrame, image_col: str = "image_data") -> DataFrame:
     """One payload per requested (source, timestamp): the lowest-seq row's, null if none.
 
-    Winners are chosen on metadata; only their payloads are then read and joined.
+    Winners are chosen on metadata; only their payloads are then read and joined. The span
+    of their row ids is a filter on the payload scan, so row groups outside are not read.
     """
     keys = keys.select("source", T).distinct()
     meta = images.select("source", T, "seq").join(keys, on=["source", T], how="left_semi")
     winners = meta.groupBy("source", T).agg(F.min("seq").alias("seq"))
+    wanted = F.col("seq").between(winners.agg(F.min("seq")).scalar(), winners.agg(F.max("seq")).scalar())
     payloads = (
-        images.select("source", T, "seq", F.col(image_col).alias("image_data"))
+        images.where(wanted).select("source", T, "seq", F.col(image_col).alias("image_data"))
         .join(winners, on=["source", T, "seq"], how="left_semi")
         .dropDuplicates(["source", T])
         .select("source", T, "image_data")
@@ -355,6 +358,31 @@ def align_sources(frames: DataFrame, day: dt.date | str, moment: int) -> DataFra
     )
 
 
+def carry_selections(frames: DataFrame, openings: DataFrame, selections: DataFrame) -> DataFrame:
+    """Carry every chosen (day, time) to every camera, as a viewer does for one choice.
+
+    A camera shows the chosen day if it has frames then, else its newest day; on that day
+    the chosen time if it has a frame at it, else the frame of ``openings`` (one per camera
+    and day, from :func:`default_frame`). ``selections`` has distinct ``chosen_day`` and
+    ``chosen_time``. Frames are read the same number of times however many there are.
+    """
+    days = openings.select("source", "day_local", F.col(T).alias("_opening"))
+    newest = days.groupBy("source").agg(F.max(F.struct("day_local", "_opening")).alias("_newest"))
+    # The result holds every pair of a selection and a camera.
+    pairs = selections.select("chosen_day", "chosen_time").crossJoin(newest)
+    shown = pairs.join(days.withColumnRenamed("day_local", "chosen_day"), on=["source", "chosen_day"], how="left").select(
+        "chosen_day", "chosen_time", "source",
+        F.when(F.col("_opening").isNotNull(), F.col("chosen_day")).otherwise(F.col("_newest.day_local")).alias("day_local"),
+        F.coalesce("_opening", "_newest._opening").alias("_opening"),
+    )
+    taken = frames.select("source", "day_local", F.col(T).alias("chosen_time"), F.lit(True).alias("_exact")).distinct()
+    return shown.join(taken, on=["source", "day_local", "chosen_time"], how="left").select(
+        "chosen_day", "chosen_time", "source", "day_local",
+        F.when(F.col("_exact"), F.col("chosen_time")).otherwise(F.col("_opening")).alias(T),
+        F.coalesce("_exact", F.lit(False)).alias("exact_match"),
+    )
+
+
 def frame_gaps(frames: DataFrame, min_gap: int = GAP_SECONDS) -> DataFrame:
     """Silences longer than ``min_gap`` seconds between consecutive distinct frame times."""
     times = frames.select("source", T).distinct()
@@ -425,6 +453,15 @@ def start_view(frames: DataFrame, sites: DataFrame, as_of: dt.datetime | str, tz
     )
 
 
+def with_pictures(view: DataFrame, images: DataFrame, times: dict[str, str], image_col: str = "image_data") -> DataFrame:
+    """Add to a view the stored payloads at some of its times; ``times`` maps a time column to the new column."""
+    keys = [view.select("source", F.col(t).alias(T)).where(F.col(t).isNotNull()) for t in times]
+    pictures = fetch_frames(images, reduce(DataFrame.union, keys), image_col)
+    for t, name in times.items():
+        view = view.join(pictures.select("source", F.col(T).alias(t), F.col("image_data").alias(name)), on=["source", t], how="left")
+    return view
+
+
 def camera_uptime(frames: DataFrame, coverage: DataFrame) -> DataFrame:
     """Per camera and local day: frames, first and last frame, longest silence and daylight coverage.
 

@@ -32,6 +32,32 @@ def meter_reason() -> Column:
     return F.when(F.col("ts").isNull(), "null_ts")
 
 
+# Date, T or a space, time, up to six decimals, and Z or an offset.
+READABLE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+READABLE_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def read_time(text: Column) -> Column:
+    """An instant from its text, in UTC unless an offset is written; null if it is in no ISO form or does not exist."""
+    text = F.trim(text)
+    return F.when(text.rlike(READABLE_TIME) & ~text.contains("\n"), text.try_cast("timestamp"))
+
+
+def read_number(text: Column) -> Column:
+    """A number from its text; null for anything but a sign, digits, a decimal point and an exponent."""
+    text = F.trim(text)
+    return F.when(text.rlike(READABLE_NUMBER) & ~text.contains("\n"), text.try_cast("double"))
+
+
+def curate_exports(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed readings from text, one per ``row_id``, and the rows without a readable time as they are."""
+    rows = raw.dropDuplicates(["row_id"]).withColumn("_instant", read_time(F.col("ts")))
+    typed = rows.where("_instant is not null").select(
+        "row_id", F.col("_instant").alias("ts"), "home_id", "home_name",
+        read_number(F.col("accumulated_consumption")).alias("e_daily"), read_number(F.col("last_meter_consumption")).alias("e_total"))
+    return typed, rows.where("_instant is null").drop("_instant")
+
+
 def image_reason() -> Column:
     """Why a frame row is quarantined, or null when it is kept."""
     t = F.col("timestamp")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemark.functions.formatting import grouped_whole
@@ -201,6 +201,22 @@ def daily_peaks(held: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     )
 
 
+def reconciliation(deltas: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Energy per home and local day by the daily counter and by the lifetime counter, and the gap between them.
+
+    The lifetime counter's rise is taken from its last value of all earlier days, so energy
+    used on days without readings falls on the next day with one. Only one row per home
+    and day is looked at in order.
+    """
+    known = F.when(F.col("e_total").isNotNull(), F.struct("ts", "seq"))
+    days = deltas.groupBy("home_id", local_date(F.col("ts"), tz).alias("day_local")).agg(
+        F.sum("de").alias("daily_kwh"), F.max_by("e_total", known).alias("_total"))
+    earlier = Window.partitionBy("home_id").orderBy("day_local").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_total") - F.last("_total", ignorenulls=True).over(earlier)
+    return days.withColumn("total_kwh", total).select(
+        "home_id", "day_local", "daily_kwh", "total_kwh", (F.col("daily_kwh") - F.col("total_kwh")).alias("gap_kwh"))
+
+
 def reset_events(readings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Every fall of the daily counter, flagged when it crosses local midnight."""
     stepped = neighbour(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemark.functions.localtime import DEFAULT_TZ
+from telemark.functions.localtime import DEFAULT_TZ, day_start_epoch
 from telemark.operators import archive as ops
-from telemark.session import use_utc
+from telemark.session import Scratch, use_utc
 from telemark.sources import read_table
 
 # Parameters of the packaged browser views; each job takes others as arguments.
@@ -168,6 +168,19 @@ def align_sources(spark: SparkSession, root: str, day: str = BROWSE_DAY, moment:
     return ops.align_sources(_frames(spark, root, tz), day, moment)
 
 
+def carry_selections(spark: SparkSession, root: str, selections: DataFrame | None = None, as_of: str = OPEN_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """What every camera shows for each chosen day and time, with the sunrise rule for today.
+
+    By default every frame time on the full hour and every day's local midnight is chosen.
+    """
+    frames = _frames(spark, root, tz)
+    if selections is None:
+        hours = frames.where("timestamp % 3600 = 0").select(F.col("day_local").alias("chosen_day"), F.col("timestamp").alias("chosen_time"))
+        days = frames.select(F.col("day_local").alias("chosen_day"), day_start_epoch(F.col("day_local"), tz).alias("chosen_time"))
+        selections = hours.union(days)
+    return ops.carry_selections(frames, default_frame(spark, root, as_of, tz), selections.distinct())
+
+
 def frame_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Periods longer than six hours without a frame."""
     return ops.frame_gaps(ops.valid_frames(_images(spark, root)))
@@ -192,12 +205,15 @@ def camera_month_calendars(spark: SparkSession, root: str, tz: str = DEFAULT_TZ)
 def camera_start_view(
     spark: SparkSession, root: str, as_of: str = START_AS_OF, tz: str = DEFAULT_TZ, previews: bool = False
 ) -> DataFrame:
-    """The camera browser's opening state: newest day, frame count, opening and middle frames.
+    """The camera browser's opening state: newest day, frame count, opening and middle frames with their pictures.
 
-    Reads frame metadata only. With ``previews`` an ``open_preview`` thumbnail
-    is added, reading and decoding the payloads of the opening frames alone.
+    Frames are chosen on metadata; payloads are read for the chosen ones only. With
+    ``previews`` an ``open_preview`` thumbnail of the opening frame is added.
     """
-    view = ops.start_view(_frames(spark, root, tz), _sites(spark, root), as_of, tz)
+    # One row per camera, written once: it chooses the payloads to read and is joined to them.
+    view = Scratch(spark, "start-view").table(ops.start_view(_frames(spark, root, tz), _sites(spark, root), as_of, tz))
+    view = ops.with_pictures(view, _images(spark, root), {"open_ts": "open_image", "middle_ts": "middle_image"}).select(
+        "source", "day_local", "n_frames", "open_ts", "middle_ts", "open_image", "middle_image")
     if not previews:
         return view
     from telemark.operators import imaging
@@ -227,30 +243,30 @@ def frame_payload_audit(spark: SparkSession, root: str) -> DataFrame:
     return imaging.payload_audit(_images(spark, root))
 
 
-# Frames and payload bytes per camera within one local day; the payload column is a parameter.
-FRAMES_IN_RANGE = """
-SELECT source,
-       count(*) AS frames,
-       count(IDENTIFIER(:image_col)) AS with_payload,
-       coalesce(sum(octet_length(IDENTIFIER(:image_col))), 0) AS payload_bytes,
-       min(timestamp) AS first_ts,
-       max(timestamp) AS last_ts
-FROM {images}
-WHERE timestamp >= :lo AND timestamp < :hi
-GROUP BY source
+# What every camera, meter and vehicle sent within one local day; the payload column is a parameter.
+HEARD_IN_RANGE = """
+SELECT 'camera' AS kind, source AS device, count(*) AS rows, coalesce(sum(octet_length(IDENTIFIER(:image_col))), 0) AS payload_bytes,
+       min(timestamp) AS first_s, max(timestamp) AS last_s
+FROM {images} WHERE timestamp >= :lo AND timestamp < :hi GROUP BY source
+UNION ALL
+SELECT 'meter', home_id, count(*), 0, min(unix_seconds(ts)), max(unix_seconds(ts))
+FROM {meter_readings} WHERE ts >= timestamp_seconds(:lo) AND ts < timestamp_seconds(:hi) GROUP BY home_id
+UNION ALL
+SELECT 'vehicle', vin, count(*), 0, min(unix_seconds(reading_ts)), max(unix_seconds(reading_ts))
+FROM {vehicle_telemetry} WHERE reading_ts >= timestamp_seconds(:lo) AND reading_ts < timestamp_seconds(:hi) GROUP BY vin
 """
 
 
 def named_parameter_query(
     spark: SparkSession,
     root: str,
-    statement: str = FRAMES_IN_RANGE,
+    statement: str = HEARD_IN_RANGE,
     params: dict | None = None,
     day: str = BROWSE_DAY,
     image_col: str = "image_data",
     tz: str = DEFAULT_TZ,
 ) -> DataFrame:
-    """Caller SQL with named values over the fact tables; by default frames per camera in one local day."""
+    """Caller SQL with named values over the fact tables; by default what each device sent in one local day."""
     import datetime as dt
 
     from telemark.functions.localtime import local_day_bounds

@@ -188,7 +188,16 @@ def meter_load_profile(spark: SparkSession, root: str) -> DataFrame:
     return profiles.load_profile(_hourly(spark, root))
 
 
+def _homes(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with ids in small letters, so that no home is two."""
+    return _readings(spark, root).withColumn("home_id", small_letters(F.col("home_id")))
+
+
 def combined_load(spark: SparkSession, root: str) -> DataFrame:
     """Load of all meters together per UTC hour, to find the peak that they share."""
-    readings = _readings(spark, root).withColumn("home_id", small_letters(F.col("home_id")))
-    return sweep.combined_load(ops.power_series(readings))
+    return sweep.combined_load(ops.power_series(_homes(spark, root)))
+
+
+def meter_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each home's daily energy by both of its counters, to find energy missed or counted twice."""
+    return ops.reconciliation(ops.counter_delta(_homes(spark, root)))

@@ -84,6 +84,19 @@ def ingest_meter_readings(spark: SparkSession, root: str, output: str | None = N
     return _read(spark, base + "/table", CURATED_METERS, [f.name for f in CURATED_METERS.fields])
 
 
+def ingest_meter_exports(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Typed readings from exported text: unreadable counters null, rows without a readable time quarantined as they are.
+
+    The table is laid out by time, so that a filter on it skips most row groups.
+    """
+    use_utc(spark)
+    typed, quarantined = curate.curate_exports(read_table(spark, root, "meter_exports", strict=True))
+    base = output or work_path(spark, "curated", "meter_exports")
+    typed.repartitionByRange("ts").sortWithinPartitions("ts").write.mode("overwrite").parquet(base + "/table")
+    quarantined.write.mode("overwrite").parquet(base + "/quarantine")
+    return spark.read.schema(typed.schema).parquet(base + "/table")
+
+
 def ingest_images(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Frame metadata partitioned by camera and local day, payloads stored apart keyed
     by seq, and rows with impossible times quarantined."""

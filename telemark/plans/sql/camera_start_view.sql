@@ -66,6 +66,8 @@ dfr AS (
   GROUP BY 1, 2
 )
 SELECT nd.source, nd.day_local, (SELECT count(*) FROM f2 WHERE f2.source = nd.source) AS n_frames,
-       coalesce(dfr.w, dfr.l) AS open_ts, mid.timestamp AS middle_ts
+       coalesce(dfr.w, dfr.l) AS open_ts, mid.timestamp AS middle_ts,
+       (SELECT arg_min_null(image_data, i.seq) FROM images i WHERE i.source = nd.source AND i.timestamp = coalesce(dfr.w, dfr.l)) AS open_image,
+       (SELECT arg_min_null(image_data, i.seq) FROM images i WHERE i.source = nd.source AND i.timestamp = mid.timestamp) AS middle_image
 FROM nd LEFT JOIN dfr ON nd.source = dfr.source AND nd.day_local = dfr.day_local
 LEFT JOIN mid ON nd.source = mid.source AND nd.day_local = mid.day_local

@@ -181,16 +181,16 @@ def run_hourly_fixes_watermarked(
     source = arrivals(spark, landing, VEHICLE_TELEMETRY)
     writer = source.writeStream.foreachBatch(_hourly_batch(output, lateness_hours)).option("checkpointLocation", checkpoint)
     _drain(writer.trigger(availableNow=True).start())
-    return hourly_fix_counts(spark, output)
-
-
-def hourly_fix_counts(spark: SparkSession, output: str, finalised_only: bool = False) -> DataFrame:
-    """Counts per (vin, hour); with ``finalised_only``, only hours the watermark has passed."""
-    counts = spark.read.parquet(output + "/counts").groupBy("vin", "hour_start").agg(F.sum("n").alias("n"))
-    if finalised_only:
-        seen = spark.read.parquet(output + "/_watermark").agg(F.max("seen")).first()[0]
-        if seen is None:
-            return counts.limit(0).select("vin", "hour_start", F.col("n").cast("long").alias("n"))
-        last_open = F.lit(seen).cast("timestamp") - F.expr(f"INTERVAL {LATENESS_HOURS + 1} HOURS")
-        counts = counts.filter(F.col("hour_start") <= last_open)
-    return counts.select("vin", "hour_start", F.col("n").cast("long").alias("n"))
+    return hourly_fix_counts(spark, output, lateness_hours=lateness_hours)
+
+
+def hourly_fix_counts(spark: SparkSession, output: str, finalised_only: bool = False, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
+    """Counts per (vin, hour), and whether the watermark has passed the hour's end, so that no later row can change it.
+
+    ``finalised_only`` leaves out the newest hours, which could still grow.
+    """
+    counts = spark.read.parquet(output + "/counts").groupBy("vin", "hour_start").agg(F.sum("n").cast("long").alias("n"))
+    seen = spark.read.parquet(output + "/_watermark").agg(F.max("seen")).scalar()
+    final = F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= seen - F.expr(f"INTERVAL {lateness_hours} HOURS")
+    counts = counts.withColumn("is_final", F.coalesce(final, F.lit(False)))
+    return counts.where("is_final") if finalised_only else counts
