@@ -5,8 +5,8 @@ values around it. Rows are stored by UTC day; a result is stored per
 (key, day) chunk and versioned by the micro-batch that computed it. Each batch
 recomputes only the chunks its rows can affect:
 
-* dwell: the vehicle's previous non-empty day (its last interval now ends
-  earlier) and every day from the earliest new fix on;
+* dwell: the days with new fixes, and the vehicle's last day with fixes before
+  each of them, whose last interval may now end earlier;
 * power: every day from the home's earliest new reading on, starting from the
   stored last reading and held value before that day.
 
@@ -17,12 +17,12 @@ output, and a read keeps the newest version of each chunk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemark.operators import dwell as dwell_ops
 from telemark.operators import energy as energy_ops
-from telemark.operators.sequence import day_bucket, neighbour
+from telemark.operators.sequence import day_bucket
 from telemark.operators.spikes import MAX_STEP_KW, hold_spikes
 from telemark.schemas import METER_READINGS, VEHICLE_TELEMETRY
 from telemark.session import path_exists, shared_dir, use_utc
@@ -41,56 +41,50 @@ def _vehicle(df: DataFrame) -> DataFrame:
     return df.withColumns({"_vn": F.col("vin").isNull(), "_vv": F.coalesce(F.col("vin"), F.lit(""))})
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Rows laid out by day, so that a read of few days skips the other row groups without a file for each day."""
+    return rows.repartitionByRange("_day").sortWithinPartitions("_day")
+
+
 def _dwell_batch(output: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         shared_dir(spark)
         new = _vehicle(dwell_ops.grid_bins(batch)).withColumn("_day", day_bucket(F.col("reading_ts"))).persist()
-        new.write.mode("overwrite").partitionBy("_day").parquet(f"{output}/fixes/batch_id={batch_id}")
-        new.select(*VEHICLE, "_day").distinct().write.mode("overwrite").parquet(f"{output}/days/batch_id={batch_id}")
-        starts = new.groupBy(*VEHICLE).agg(F.min("_day").alias("_d0")).persist()
-        first_day = starts.agg(F.min("_d0")).first()[0]
-        if first_day is None:
+        if new.isEmpty():
             new.unpersist()
-            starts.unpersist()
             return
-        days = spark.read.parquet(f"{output}/days").filter(F.col("batch_id") <= batch_id)
-        before = (
-            days.join(starts, on=VEHICLE)
-            .filter(F.col("_day") < F.col("_d0"))
-            .groupBy(*VEHICLE)
-            .agg(F.max("_day").alias("_p"))
-        )
-        scope = starts.join(before, on=VEHICLE, how="left").persist()
-        back_days = [r[0] for r in scope.filter(F.col("_p").isNotNull()).select("_p").distinct().collect()]
-        fixes = spark.read.parquet(f"{output}/fixes").filter(F.col("batch_id") <= batch_id)
-        span = fixes.filter((F.col("_day") >= first_day) | F.col("_day").isin(back_days))
-        rows = span.join(scope, on=VEHICLE).filter(
-            (F.col("_day") >= F.col("_d0")) | (F.col("_day") == F.col("_p"))
+        _by_day(new).write.mode("overwrite").parquet(f"{output}/fixes/batch_id={batch_id}")
+        new.groupBy(*VEHICLE, "_day").agg(F.min("reading_ts").alias("first_ts")).write.mode("overwrite").parquet(f"{output}/days/batch_id={batch_id}")
+        # One row per vehicle and day tells which days change, and when the next day's first fix ends the last interval.
+        days = spark.read.parquet(f"{output}/days").filter(F.col("batch_id") <= batch_id).join(new.select(*VEHICLE).distinct(), on=VEHICLE, how="left_semi")
+        in_order = Window.partitionBy(*VEHICLE).orderBy("_day")
+        changed = (
+            days.groupBy(*VEHICLE, "_day").agg(F.min("first_ts").alias("first_ts"), F.max(F.col("batch_id") == batch_id).alias("_new"))
+            .select(*VEHICLE, "_day", "_new", F.lead("first_ts").over(in_order).alias("_next_day_ts"), F.lead("_new").over(in_order).alias("_next_new"))
+            .filter("_new or _next_new").drop("_new", "_next_new").persist()
         )
-        intervals = neighbour(
-            rows.select(*VEHICLE, "vin", "reading_ts", "seq", "lat_bin", "lon_bin", "_day"),
-            keys=["vin"],
-            order=["reading_ts", "seq"],
-            carry=["reading_ts"],
-            bucket=F.col("_day"),
-            direction="next",
-        ).withColumnRenamed("next_reading_ts", "next_ts")
+        touched = [r[0] for r in changed.select("_day").distinct().collect()]
+        rows = spark.read.parquet(f"{output}/fixes").filter((F.col("batch_id") <= batch_id) & F.col("_day").isin(touched)).join(changed, on=[*VEHICLE, "_day"])
+        within = Window.partitionBy(*VEHICLE, "_day").orderBy("reading_ts", "seq")
         contrib = (
-            intervals.filter(F.col("next_ts").isNotNull())
+            rows.withColumn("next_ts", F.coalesce(F.lead("reading_ts").over(within), "_next_day_ts"))
+            .filter(F.col("next_ts").isNotNull())
             .groupBy(*VEHICLE, "vin", "_day", "lat_bin", "lon_bin")
             .agg(F.sum(dwell_ops.interval_micros()).alias("dwell_us"))
         )
         contrib.write.mode("overwrite").parquet(f"{output}/contrib/batch_id={batch_id}")
-        rows.select(*VEHICLE, "_day").distinct().write.mode("overwrite").parquet(f"{output}/chunks/batch_id={batch_id}")
-        for df in (new, starts, scope):
+        changed.select(*VEHICLE, "_day").write.mode("overwrite").parquet(f"{output}/chunks/batch_id={batch_id}")
+        for df in (new, changed):
             df.unpersist()
 
     return process
 
 
 def dwell_table(spark: SparkSession, output: str) -> DataFrame:
-    """Current dwell per (vin, lat_bin, lon_bin) from the newest version of every chunk."""
+    """Current dwell per (vin, lat_bin, lon_bin) from the newest version of every chunk; empty before the first valid fix."""
+    if not path_exists(spark, f"{output}/chunks"):
+        return spark.createDataFrame([], "vin string, lat_bin long, lon_bin long, seconds_parked double")
     chunks = spark.read.parquet(f"{output}/chunks")
     newest = chunks.groupBy(*VEHICLE, "_day").agg(F.max("batch_id").alias("batch_id"))
     contrib = spark.read.parquet(f"{output}/contrib").join(newest, on=[*VEHICLE, "_day", "batch_id"])
@@ -117,7 +111,7 @@ def _power_batch(output: str, max_step: float):
             .withColumn("_day", day_bucket(F.col("ts")))
             .persist()
         )
-        new.write.mode("overwrite").partitionBy("_day").parquet(f"{output}/readings/batch_id={batch_id}")
+        _by_day(new).write.mode("overwrite").parquet(f"{output}/readings/batch_id={batch_id}")
         starts = new.groupBy("home_id").agg(F.min("_day").alias("_d0")).persist()
         first_day = starts.agg(F.min("_d0")).first()[0]
         if first_day is None:
