@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemark.functions.localtime import DEFAULT_TZ, local_date
 from telemark.operators.energy import HOUR_MICROS
 from telemark.operators.dwell import MICROS_PER_SECOND
 from telemark.operators.sequence import DAY_MICROS, neighbour, running_totals
@@ -45,16 +46,41 @@ def _hour(micros: Column) -> Column:
     return F.floor(micros / F.lit(HOUR_MICROS))
 
 
+def power_spans(power: DataFrame) -> DataFrame:
+    """Spans of constant power from a held series with ``prev_ts``: home_id, start_us, end_us, p_kw.
+
+    Each reading's power holds since the home's previous reading; repeats span no time.
+    """
+    return power.where("p_kw is not null and ts > prev_ts").select("home_id", F.unix_micros("prev_ts").alias("start_us"), F.unix_micros("ts").alias("end_us"), "p_kw")
+
+
+def monthly_peaks(power: DataFrame, days: int = 3, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per home and local month: days with a load, the highest hourly load, and the mean of the highest on ``days`` different days.
+
+    A span's first and last hour are added up with what else the home used then. The hours
+    that it covers whole all have its power, so a long span is a row for each day, not hour.
+    """
+    spans = power_spans(power)
+    first, last = _hour(F.col("start_us")), _hour(F.col("end_us") - 1)
+    day = lambda hour: local_date(F.timestamp_micros(hour * HOUR_MICROS), tz)
+    edges = spans.select("home_id", "start_us", "end_us", "p_kw", F.explode(F.array_distinct(F.array(first, last))).alias("hour"))
+    inside = F.least(F.col("end_us"), (F.col("hour") + 1) * HOUR_MICROS) - F.greatest(F.col("start_us"), F.col("hour") * HOUR_MICROS)
+    hours = edges.groupBy("home_id", "hour").agg(F.sum(F.col("p_kw") * inside / HOUR_MICROS).alias("kwh")).select("home_id", day(F.col("hour")).alias("day"), "kwh")
+    whole = spans.where(last > first + 1).select("home_id", F.explode(F.sequence(day(first + 1), day(last - 1))).alias("day"), F.col("p_kw").alias("kwh"))
+    peaks = hours.union(whole).groupBy("home_id", "day").agg(F.max("kwh").alias("kwh"))
+    months = peaks.groupBy("home_id", F.trunc("day", "month").alias("month")).agg(F.sort_array(F.collect_list("kwh"), asc=False).alias("peaks"))
+    highest = F.slice("peaks", 1, days)
+    return months.select("home_id", "month", F.size("peaks").cast("long").alias("days"), F.col("peaks")[0].alias("peak_kwh"),
+                         (F.aggregate(highest, F.lit(0.0), lambda a, b: a + b) / F.size(highest)).alias("fee_kwh"))
+
+
 def combined_load(power: DataFrame) -> DataFrame:
     """Energy, homes and peak load of all meters together per UTC hour: (hour_start, energy_kwh, homes, peak_kw).
 
-    ``power`` is a held power series with ``prev_ts``. Each reading's power holds since the
-    home's previous reading. Loads are added as decimals with 15 places, so nothing is left
-    over when all spans have ended.
+    ``power`` is a held power series with ``prev_ts``. Loads are added as decimals with 15
+    places, so nothing is left over when all spans have ended.
     """
-    spans = power.where("p_kw is not null and ts > prev_ts").select(
-        "home_id", F.unix_micros("prev_ts").alias("start_us"), F.unix_micros("ts").alias("end_us"),
-        F.col("p_kw").cast("decimal(38,15)").alias("kw"), F.lit(1).alias("spans"))
+    spans = power_spans(power).select("home_id", "start_us", "end_us", F.col("p_kw").cast("decimal(38,15)").alias("kw"), F.lit(1).alias("spans"))
     steady = levels(spans, [], ["kw", "spans"], HOUR_MICROS).where("spans > 0")
     # Stretches follow one another, so each hour is listed once more than it has changes.
     hours = steady.withColumn("hour", F.explode(F.sequence(_hour(F.col("at")), _hour(F.col("until") - 1))))

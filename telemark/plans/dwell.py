@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark.operators import dwell as ops
-from telemark.operators import stops, sweep, zones
+from telemark.operators import sharing, stops, sweep, zones
 from telemark.session import use_utc, work_path
 from telemark.sources import read_table
 
@@ -233,3 +233,8 @@ def vehicle_stop_durations(spark: SparkSession, root: str) -> DataFrame:
 def trip_matrix(spark: SparkSession, root: str) -> DataFrame:
     """How often vehicles drive from each parking zone to each other one, and how long that takes."""
     return stops.trip_matrix(stops.known_fixes(_fixes(spark, root)), _zoned(spark, root))
+
+
+def shareable_dwell_map(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet dwell in squares that each cover at least five vehicles, so that nobody's home shows outside the fleet."""
+    return sharing.shareable_squares(ops.cell_dwell(ops.fix_intervals(stops.known_fixes(_fixes(spark, root)))))

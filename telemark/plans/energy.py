@@ -201,3 +201,14 @@ def combined_load(spark: SparkSession, root: str) -> DataFrame:
 def meter_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each home's daily energy by both of its counters, to find energy missed or counted twice."""
     return ops.reconciliation(ops.counter_delta(_homes(spark, root)))
+
+
+def grid_fee_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of each home's three highest hourly loads on different days of a month, which sets the capacity part of its grid fee.
+
+    Readings stamped more than a day after they arrived are left out.
+    """
+    use_utc(spark)
+    sound = read_table(spark, root, "meter_readings").where(F.col("ts") <= F.col("received_at") + F.expr("INTERVAL 1 DAY"))
+    readings = ops.conform_readings(sound).withColumn("home_id", small_letters(F.col("home_id")))
+    return sweep.monthly_peaks(ops.power_series(readings))
