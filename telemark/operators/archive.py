@@ -403,7 +403,7 @@ def frame_gaps(frames: DataFrame, min_gap: int = GAP_SECONDS) -> DataFrame:
 def duplicate_frame_keys(images: DataFrame, image_col: str = "image_data") -> DataFrame:
     """(source, time) keys carried by more than one distinct seq, and whether their payloads agree.
 
-    Keys are found on metadata first; only their payloads are hashed.
+    Payloads are hashed where they are read, so only keys and digests are shuffled.
     """
     timed = images.filter(F.col(T).isNotNull())
     keys = (
@@ -412,10 +412,10 @@ def duplicate_frame_keys(images: DataFrame, image_col: str = "image_data") -> Da
         .filter(F.col("copies") > 1)
     )
     digests = (
-        timed.select("source", T, F.col(image_col).alias("_p"))
+        timed.select("source", T, F.sha2(F.col(image_col), 256).alias("_digest"))
         .join(keys.select("source", T), on=["source", T], how="left_semi")
         .groupBy("source", T)
-        .agg(F.count_distinct(F.sha2(F.col("_p"), 256)).alias("_variants"))
+        .agg(F.count_distinct("_digest").alias("_variants"))
     )
     return keys.join(digests, on=["source", T], how="left").select(
         "source", T, "copies", "rows", (F.coalesce("_variants", F.lit(0)) <= 1).alias("same_payload")
@@ -462,6 +462,18 @@ def with_pictures(view: DataFrame, images: DataFrame, times: dict[str, str], ima
     return view
 
 
+def superfluous_frames(frames: DataFrame, hourly: DataFrame, before: dt.date | str) -> DataFrame:
+    """Frames of local days before a date that a viewer never opens by itself: seq, source, timestamp, day_local.
+
+    The hourly frames of each camera-day stay, and its latest frame (of equal times the one of
+    least ``seq``). Copies of a frame count once.
+    """
+    latest = frames.groupBy("source", "day_local").agg(F.max_by("seq", F.struct(F.col(T), -F.col("seq"))).alias("seq"))
+    kept = hourly.select("seq").union(latest.select("seq"))
+    old = frames.where(F.col("day_local") < F.lit(_date(before))).select("seq", "source", T, "day_local")
+    return old.dropDuplicates(["seq"]).join(kept, on="seq", how="left_anti")
+
+
 def camera_uptime(frames: DataFrame, coverage: DataFrame) -> DataFrame:
     """Per camera and local day: frames, first and last frame, longest silence and daylight coverage.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from telemark.operators import dwell as ops
 from telemark.operators import sharing, stops, sweep, zones
-from telemark.session import use_utc, work_path
+from telemark.session import Scratch, use_utc, work_path
 from telemark.sources import read_table
 
 REPORT_COLUMNS = [
@@ -178,7 +178,8 @@ def dwell_zones(spark: SparkSession, root: str, min_seconds: float = zones.BUSY_
 
 def dwell_zone_totals(spark: SparkSession, root: str, min_seconds: float = zones.BUSY_SECONDS) -> DataFrame:
     """Dwell, size and vehicle count of every zone of touching busy cells."""
-    dwell = _cell_dwell(spark, root)
+    # Written once: zones are found from it, and then their vehicles counted.
+    dwell = Scratch(spark, "dwell").table(_cell_dwell(spark, root))
     return zones.zone_totals(dwell, zones.dwell_zones(ops.cell_totals(dwell), min_seconds))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telemark.operators import curate
+from telemark.operators import archive, curate
 from telemark.schemas import METER_READINGS, VEHICLE_TELEMETRY
 from telemark.session import path_exists, shared_dir, touch, use_utc, work_path
 from telemark.sources import read_table
@@ -56,6 +56,10 @@ UPSERTED_TELEMETRY = T.StructType(
 )
 
 
+# First local day that the packaged thinning of the frame archive leaves alone.
+KEEP_FROM = "2024-12-15"
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*columns)
 
@@ -185,3 +189,23 @@ def read_upserted_telemetry(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(UPSERTED_TELEMETRY).parquet(f"{table}/data").select(
         *[f.name for f in UPSERTED_TELEMETRY.fields if f.name != "received_date"]
     )
+
+
+def thin_frame_archive(spark: SparkSession, root: str, keep_from: str = KEEP_FROM, output: str | None = None) -> DataFrame:
+    """Write a copy of the frame archive without the old frames that the browser never shows by itself, and list those.
+
+    Days before ``keep_from`` keep their hourly frames and their latest one. The archive that
+    is read stays as it is.
+    """
+    use_utc(spark)
+    images = read_table(spark, root, "images", strict=True)
+    frames = archive.frame_index(images)
+    days = frames.select("source", "day_local").distinct()
+    sun = archive.sun_times(days, archive.locate_sources(days, read_table(spark, root, "camera_sites")))
+    gone = archive.superfluous_frames(frames, archive.hourly_frames(frames, archive.daylight_windows(sun)), keep_from)
+    base = output or work_path(spark, "thinned")
+    sizes = images.select("seq", F.coalesce(F.octet_length("image_data"), F.lit(0)).cast("long").alias("n_bytes")).dropDuplicates(["seq"])
+    gone.join(sizes, on="seq").write.mode("overwrite").parquet(base + "/removed")
+    removed = spark.read.parquet(base + "/removed")
+    images.join(removed.select("seq"), on="seq", how="left_anti").select(images.columns).write.mode("overwrite").parquet(base + "/images")
+    return removed

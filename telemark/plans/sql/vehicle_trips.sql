@@ -22,4 +22,4 @@ SELECT vin, CAST(trip AS BIGINT) AS trip, min(reading_ts) AS start_ts, max(readi
        arg_max(latitude, (reading_ts, seq)) AS end_lat, arg_max(longitude, (reading_ts, seq)) AS end_lon,
        count(*) AS fixes, CAST(epoch_us(max(reading_ts)) - epoch_us(min(reading_ts)) AS DOUBLE) / 1e6 AS duration_s,
        sum(leg) AS distance_m
-FROM n GROUP BY vin, trip HAVING count(*) > 1
+FROM n GROUP BY vin, trip HAVING count(DISTINCT (CAST(floor(latitude / 0.0009::DOUBLE) AS BIGINT), CAST(floor(longitude / 0.0018::DOUBLE) AS BIGINT))) > 1

@@ -61,3 +61,11 @@ def test_telemetry_merge_keeps_one_row_per_seq(spark):
     ingest.merge_telemetry_batch(spark, spark.createDataFrame(rows[1:], schema), table, "b1")
     got = sorted(r.seq for r in ingest.read_upserted_telemetry(spark, table).collect())
     assert got == [1, 2]
+
+
+def test_thinned_archive_keeps_the_other_frames_byte_for_byte(spark, odd, tmp_path):
+    removed = ingest.thin_frame_archive(spark, odd, output=str(tmp_path))
+    before = spark.read.parquet(f"{odd}/images.parquet")
+    gone = {row.seq for row in removed.collect()}
+    left = [tuple(row) for row in before.collect() if row.seq not in gone]
+    assert gone and sorted(map(tuple, spark.read.parquet(f"{tmp_path}/images").collect()), key=repr) == sorted(left, key=repr)
