@@ -7,8 +7,9 @@ recomputes only the chunks its rows can affect:
 
 * dwell: the days with new fixes, and the vehicle's last day with fixes before
   each of them, whose last interval may now end earlier;
-* power: every day from the home's earliest new reading on, starting from the
-  stored last reading and held value before that day.
+* power: the days with new readings, the day after each whose last reading is
+  new, and later days only as far as the state that they start in has changed.
+  Short summaries of all days of a home tell these states without its readings.
 
 With lateness bounded (hours to days), a batch rereads a bounded span. Every
 batch writes under its own batch id, so a replayed batch overwrites its own
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 
 from telemark.operators import dwell as dwell_ops
 from telemark.operators import energy as energy_ops
-from telemark.operators.sequence import day_bucket
-from telemark.operators.spikes import MAX_STEP_KW, hold_spikes
+from telemark.operators.sequence import BUCKET, day_bucket
+from telemark.operators.spikes import MAX_STEP_KW, chunk_keys, chunk_starts, hold_chunks, summarise_chunks
 from telemark.schemas import METER_READINGS, VEHICLE_TELEMETRY
 from telemark.session import path_exists, shared_dir, use_utc
 from telemark.streaming.jobs import _drain, arrivals
 
 VEHICLE = ["_vn", "_vv"]
+HOME = ["_k0n", "_k0v"]
+HOME_DAY = [*HOME, BUCKET]
 
 
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,9 +44,9 @@ def _vehicle(df: DataFrame) -> DataFrame:
     return df.withColumns({"_vn": F.col("vin").isNull(), "_vv": F.coalesce(F.col("vin"), F.lit(""))})
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
+def _by_day(rows: DataFrame, day: str = "_day") -> DataFrame:
     """Rows laid out by day, so that a read of few days skips the other row groups without a file for each day."""
-    return rows.repartitionByRange("_day").sortWithinPartitions("_day")
+    return rows.repartitionByRange(day).sortWithinPartitions(day)
 
 
 def _dwell_batch(output: str):
@@ -101,65 +104,76 @@ def run_cell_dwell(spark: SparkSession, landing: str, output: str, checkpoint: s
     return dwell_table(spark, output)
 
 
+def _changed_readings(spark: SparkSession, output: str, batch_id: int, homes: DataFrame) -> DataFrame:
+    """(home, day) chunks whose raw power this batch changes, each with the home's last reading before it.
+
+    ``apart`` tells that the day of that reading is not among the changed ones.
+    """
+    days = spark.read.parquet(f"{output}/days").filter(F.col("batch_id") <= batch_id).join(homes, on=HOME, how="left_semi")
+    in_order = Window.partitionBy(*HOME).orderBy(BUCKET)
+    earlier = lambda c: F.lag(c).over(in_order)
+    return (
+        days.groupBy(*HOME_DAY)
+        .agg(F.max("last").alias("last"), F.max(F.col("batch_id") == batch_id).alias("new"), (F.max_by("batch_id", "last") == batch_id).alias("ends_new"))
+        .withColumns({"before": earlier("last"), "changed": F.col("new") | F.coalesce(earlier("ends_new"), F.lit(False))})
+        .withColumn("apart", ~F.coalesce(earlier("changed"), F.lit(False)))
+        .filter("changed").select(*HOME_DAY, "before", "apart")
+    )
+
+
 def _power_batch(output: str, max_step: float):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         shared_dir(spark)
-        new = (
-            energy_ops.conform_readings(batch)
-            .select("home_id", "ts", "seq", "e_daily")
-            .withColumn("_day", day_bucket(F.col("ts")))
-            .persist()
-        )
-        _by_day(new).write.mode("overwrite").parquet(f"{output}/readings/batch_id={batch_id}")
-        starts = new.groupBy("home_id").agg(F.min("_day").alias("_d0")).persist()
-        first_day = starts.agg(F.min("_d0")).first()[0]
-        if first_day is None:
+        new = chunk_keys(energy_ops.conform_readings(batch).select("home_id", "ts", "seq", "e_daily")).persist()
+        if new.isEmpty():
             new.unpersist()
-            starts.unpersist()
             return
-        store = spark.read.parquet(f"{output}/readings").filter(
-            (F.col("batch_id") <= batch_id) & (F.col("_day") >= first_day)
-        )
-        rows = store.join(starts, on="home_id").filter(F.col("_day") >= F.col("_d0")).select(
-            "home_id", "ts", "seq", "e_daily", "_day", F.lit(False).alias("_prior"), F.lit(None).cast("double").alias("_held")
-        )
-        if path_exists(spark, f"{output}/tails"):
-            tails = _latest(spark.read.parquet(f"{output}/tails").filter(F.col("batch_id") < batch_id), ["home_id", "_day"])
-            prior = (
-                tails.join(starts, on="home_id")
-                .filter(F.col("_day") < F.col("_d0"))
-                .groupBy("home_id")
-                .agg(F.max_by(F.struct("ts", "seq", "e_daily", "p_kw", "_day"), F.struct("ts", "seq")).alias("t"))
-                .select(
-                    "home_id", "t.ts", "t.seq", "t.e_daily", "t._day",
-                    F.lit(True).alias("_prior"), F.col("t.p_kw").alias("_held"),
-                )
-            )
-            rows = rows.unionByName(prior)
-        # The stored last reading before the recomputed span restores both the
-        # counter step and the held value: it enters the hold as an accepted rate.
-        stepped = energy_ops.raw_power(energy_ops.counter_delta(rows))
-        stepped = stepped.withColumn("raw_kw", F.when(F.col("_prior"), F.col("_held")).otherwise(F.col("raw_kw")))
-        held = hold_spikes(stepped.drop("_held"), max_step).filter(~F.col("_prior")).persist()
-        held.select("home_id", "seq", "ts", "raw_kw", "p_kw", "_day").write.mode("overwrite").parquet(
-            f"{output}/power/batch_id={batch_id}"
-        )
-        held.groupBy("home_id", "_day").agg(
-            F.max_by(F.struct("ts", "seq", "e_daily", "p_kw"), F.struct("ts", "seq")).alias("t")
-        ).select("home_id", "_day", "t.ts", "t.seq", "t.e_daily", "t.p_kw").write.mode("overwrite").parquet(
-            f"{output}/tails/batch_id={batch_id}"
-        )
-        for df in (new, starts, held):
+        at = f"batch_id={batch_id}"
+        _by_day(new, BUCKET).write.mode("overwrite").parquet(f"{output}/readings/{at}")
+        new.groupBy(*HOME_DAY).agg(F.max(F.struct("ts", "seq", "e_daily")).alias("last")).write.mode("overwrite").parquet(f"{output}/days/{at}")
+        homes = new.select(*HOME).distinct()
+        changed = _changed_readings(spark, output, batch_id, homes).persist()
+        touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
+        stored = spark.read.parquet(f"{output}/readings").filter((F.col("batch_id") <= batch_id) & F.col(BUCKET).isin(touched))
+        rows = stored.join(changed, on=HOME_DAY, how="left_semi").select("home_id", "ts", "seq", "e_daily", F.lit(False).alias("_prior"))
+        priors = changed.filter("apart and before is not null").select(
+            F.when(~F.col("_k0n"), F.col("_k0v")).alias("home_id"), "before.*", F.lit(True).alias("_prior"))
+        stepped = energy_ops.raw_power(energy_ops.counter_delta(rows.union(priors), keep_partitioning=True))
+        raw = stepped.filter(~F.col("_prior")).select("home_id", "seq", "ts", "raw_kw", *HOME_DAY).persist()
+        summarise_chunks(raw, max_step).write.mode("overwrite").parquet(f"{output}/summaries/{at}")
+
+        summaries = spark.read.parquet(f"{output}/summaries").filter(F.col("batch_id") <= batch_id).join(homes, on=HOME, how="left_semi")
+        starts = chunk_starts(_latest(summaries, HOME_DAY), max_step).join(changed.select(*HOME_DAY, F.lit(True).alias("changed")), on=HOME_DAY, how="left")
+        if path_exists(spark, f"{output}/starts"):
+            before = spark.read.parquet(f"{output}/starts").filter(F.col("batch_id") < batch_id).groupBy(*HOME_DAY).agg(
+                F.max("batch_id").alias("version"), F.max_by("init", "batch_id").alias("init_before"))
+            starts = starts.join(before, on=HOME_DAY, how="left").filter("changed or not (init <=> init_before)")
+        else:
+            starts = starts.withColumn("version", F.lit(None).cast("int"))
+        starts.select(*HOME_DAY, "init", F.when(F.col("changed").isNull(), F.col("version")).alias("version")).write.mode("overwrite").parquet(f"{output}/starts/{at}")
+
+        starts = spark.read.parquet(f"{output}/starts/{at}")
+        again = starts.filter("version is not null").select(*HOME_DAY, F.col("version").alias("batch_id"))
+        days = [r[0] for r in again.select(BUCKET).distinct().collect()]
+        if days:
+            same_raw = spark.read.parquet(f"{output}/power").filter((F.col("batch_id") < batch_id) & F.col(BUCKET).isin(days))
+            raw_again = raw.unionByName(same_raw.join(again, on=[*HOME_DAY, "batch_id"]).select(*raw.columns))
+        else:
+            raw_again = raw
+        _by_day(hold_chunks(raw_again, starts.drop("version"), max_step), BUCKET).write.mode("overwrite").parquet(f"{output}/power/{at}")
+        for df in (new, changed, raw):
             df.unpersist()
 
     return process
 
 
 def power_table(spark: SparkSession, output: str) -> DataFrame:
-    """Current held power of every reading, from the newest version of every (home, day)."""
-    power = _latest(spark.read.parquet(f"{output}/power"), ["home_id", "_day"])
-    return power.select("home_id", "seq", "ts", "raw_kw", "p_kw")
+    """Current held power of every reading, from the newest version of every (home, day); empty before the first reading with a time."""
+    if not path_exists(spark, f"{output}/power"):
+        return spark.createDataFrame([], "home_id string, seq long, ts timestamp, raw_kw double, p_kw double")
+    newest = spark.read.parquet(f"{output}/starts").groupBy(*HOME_DAY).agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.parquet(f"{output}/power").join(newest, on=[*HOME_DAY, "batch_id"]).select("home_id", "seq", "ts", "raw_kw", "p_kw")
 
 
 def run_power(spark: SparkSession, landing: str, output: str, checkpoint: str, max_step: float = MAX_STEP_KW) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from telemark.operators.spikes import chain, chunk_candidates, hold_spikes, scan
+from telemark.operators.spikes import chain, chunk_candidates, hold, hold_spikes, scan, summaries
 
 
 def brute(values, max_step=10.0):
@@ -41,6 +41,20 @@ def test_chunk_summary_chains_like_a_scan():
             assert (math.isnan(end) and math.isnan(got)) or end == got
 
 
+def test_chunks_end_to_end_equal_the_plain_scan():
+    rnd = random.Random(8)
+    for _ in range(500):
+        spread = rnd.choice([9, 25, 60])
+        chunks = [[None if rnd.random() < 0.2 else rnd.uniform(0, spread) for _ in range(rnd.randrange(1, 30))] for _ in range(4)]
+        init = [rnd.choice([None, 4.0, 30.0]) for _ in chunks]
+        number = lambda vs: np.array([np.nan if v is None else v for v in vs], dtype=float)
+        values, first = number(sum(chunks, [])), np.cumsum([0] + [len(c) for c in chunks[:-1]])
+        want = number(sum((brute([s, *c])[1:] for s, c in zip(init, chunks)), []))
+        assert np.array_equal(hold(values, first, number(init), 10.0), want, equal_nan=True)
+        for c, s, (xs, ts) in zip(chunks, init, summaries(values, first, 10.0)):
+            assert np.array_equal(number([chain(xs, ts, np.nan if s is None else s, 10.0)]), number(brute([s, *c])[-1:]), equal_nan=True)
+
+
 def test_spark_hold_crosses_day_chunks(spark):
     rnd = random.Random(11)
     base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)

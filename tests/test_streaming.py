@@ -1,6 +1,7 @@
 """Streaming results equal the batch results once every row has arrived, late rows included."""
 
 import datetime as dt
+import random
 import tempfile
 
 from telemark.operators import dwell as dwell_ops
@@ -63,6 +64,34 @@ def test_power_stream_equals_batch(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+def test_late_readings_recompute_only_the_days_they_change(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    rnd = random.Random(4)
+    rows, seq = [], 0
+    for home in ("a", "b", None):
+        total = 0.0
+        for hour in range(0, 24 * 12, 4):
+            total = total + rnd.choice([1.0, 2.0, 3.0, 90.0]) if hour % 24 else 0.5
+            rows.append((_at(60 * hour), home, "Home", total if rnd.random() > 0.1 else None, total, _at(60 * hour + 1), seq))
+            seq += 1
+    rnd.shuffle(rows)
+    landing, output, checkpoint = _dirs()
+    timeless = [(None, "a", "Home", 1.0, 1.0, _at(0), 1000)]
+    for part in (timeless, rows[:150], rows[150:200], rows[200:]):
+        spark.createDataFrame(part, METER_READINGS).coalesce(1).write.mode("append").parquet(landing)
+        got = incremental.run_power(spark, landing, output, checkpoint)
+        if part is timeless:
+            assert got.count() == 0
+    want = energy_ops.power_series(energy_ops.conform_readings(spark.createDataFrame(rows, METER_READINGS))).select("home_id", "seq", "ts", "raw_kw", "p_kw")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    # A reading long before all others changes its own day and the next, and later ones only until the held value is the same again.
+    day = spark.read.parquet(output + "/power").filter("home_id = 'b'").agg({"ts": "min"}).first()[0].replace(tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(day - dt.timedelta(days=400), "b", "Home", 1.0, 1.0, _at(0), 2000)], METER_READINGS).coalesce(1).write.mode("append").parquet(landing)
+    incremental.run_power(spark, landing, output, checkpoint)
+    chunks = spark.read.parquet(output + "/starts").groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert chunks[-1]["count"] <= 3
+
+
 def test_watermarked_counts_set_late_rows_aside(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     rows = [
