@@ -110,6 +110,13 @@ def dwell_value_range(spark: SparkSession, root: str, min_hours: float = ops.MIN
     return ops.value_range(kept, "hours_parked")
 
 
+def map_table(fixes: DataFrame, min_hours: float = ops.MIN_HOURS) -> DataFrame:
+    """Significant dwell of each vehicle and cell, with offsets and the cell's polygon."""
+    dwell = ops.cell_dwell(ops.fix_intervals(ops.grid_bins(fixes)))
+    report = ops.dwell_report(ops.origin_offsets(dwell, ops.origin_cell(ops.cell_totals(dwell))))
+    return ops.cell_polygons(ops.significant_dwell(report, min_hours)).select(*REPORT_COLUMNS, "wkt")
+
+
 def dwell_map(
     spark: SparkSession,
     root: str,
@@ -124,12 +131,8 @@ def dwell_map(
     """
     use_utc(spark)
     fixes = read_table(spark, root, "vehicle_telemetry", strict=True)
-    intervals = ops.fix_intervals(ops.grid_bins(fixes))
-    dwell = ops.cell_dwell(intervals)
-    report = ops.dwell_report(ops.origin_offsets(dwell, ops.origin_cell(ops.cell_totals(dwell))))
-    table = ops.cell_polygons(ops.significant_dwell(report, min_hours)).select(*REPORT_COLUMNS, "wkt")
     path = output or work_path(spark, "dwell_map")
-    table.write.mode("overwrite").parquet(path)
+    map_table(fixes, min_hours).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

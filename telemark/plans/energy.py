@@ -91,6 +91,25 @@ def _chosen(cut: DataFrame, n: int) -> DataFrame:
     return cut.join(F.broadcast(homes), on="home_id", how="left_semi")
 
 
+def report_table(readings: DataFrame, as_of: str = DASHBOARD_AS_OF, n: int = ops.HOMES_SHOWN, label: str = "7d") -> DataFrame:
+    """Labelled, spike-held power of the first ``n`` homes over a quick range.
+
+    Homes are chosen before power is computed; power is computed over the
+    look-back window, then sliced to the quick range.
+    """
+    chosen = _chosen(ops.recent_readings(readings, as_of), n)
+    labelled = ops.power_series(chosen).join(ops.home_labels(chosen), on="home_id")
+    return ops.quick_range(labelled, label).select("home_id", "label", "ts", "seq", "e_daily", "raw_kw", "p_kw")
+
+
+def cards_table(readings: DataFrame, as_of: str = DASHBOARD_AS_OF, n: int = ops.HOMES_SHOWN) -> DataFrame:
+    """Label, time span and latest lifetime total of the first ``n`` homes."""
+    chosen = _chosen(ops.recent_readings(readings, as_of), n)
+    return ops.home_summary(chosen).join(ops.home_labels(chosen), on="home_id").select(
+        "home_id", "label", "first_ts", "last_ts", "latest_total", "latest_total_text"
+    )
+
+
 def energy_report(
     spark: SparkSession,
     root: str,
@@ -100,26 +119,14 @@ def energy_report(
 ) -> DataFrame:
     """Labelled, spike-held power series of the dashboard's homes over a quick range.
 
-    Only the look-back window is read (the time filter reaches the scan);
-    homes are chosen before power is computed; power is computed over the
-    window, then sliced to the quick range.
+    Only the look-back window is read (the time filter reaches the scan).
     """
-    cut = ops.recent_readings(_readings(spark, root), as_of)
-    chosen = _chosen(cut, n)
-    held = ops.power_series(chosen)
-    labelled = held.join(ops.home_labels(chosen), on="home_id")
-    return ops.quick_range(labelled, label).select(
-        "home_id", "label", "ts", "seq", "e_daily", "raw_kw", "p_kw"
-    )
+    return report_table(_readings(spark, root), as_of, n, label)
 
 
 def home_cards(spark: SparkSession, root: str, as_of: str = DASHBOARD_AS_OF, n: int = ops.HOMES_SHOWN) -> DataFrame:
     """Label, time span and latest lifetime total of each dashboard home."""
-    cut = ops.recent_readings(_readings(spark, root), as_of)
-    chosen = _chosen(cut, n)
-    return ops.home_summary(chosen).join(ops.home_labels(chosen), on="home_id").select(
-        "home_id", "label", "first_ts", "last_ts", "latest_total", "latest_total_text"
-    )
+    return cards_table(_readings(spark, root), as_of, n)
 
 
 def meter_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, sorted; none if it does not exist."""
+    fs, hpath = _fs_path(spark, path)
+    return sorted(found.getPath().getName() for found in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote earlier in the same run."""
     fs, hpath = _fs_path(spark, path)
