@@ -26,7 +26,7 @@ from telemark.llm.word_repeats import repeated_words
 URL_RULES = (
     ("org", "/", ALLOW),
     ("example.org", "/es/", BLOCK),
-    ("example.org", "/en/1", ALLOW),
+    ("example.org", "/en/1", BLOCK),
     ("com", "/fr/", ALLOW),
     ("com", "/de/", BLOCK),
 )
