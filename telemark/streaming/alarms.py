@@ -69,7 +69,8 @@ def _alarm_batch(output: str):
         stands = periods.join(touched, PERIOD, "left_anti").select(*PERIOD).union(found.select(*PERIOD))
         withdrawn = known.where("active").join(stands, PERIOD, "left_anti").withColumn("active", F.lit(False))
         raised = found.join(known, found.columns, "left_anti")
-        raised.unionByName(withdrawn).coalesce(1).write.mode("overwrite").parquet(f"{output}/log/batch_id={batch_id}")
+        # The few alarms are dealt anew to few files; a coalesce would compute them all in as few tasks.
+        raised.unionByName(withdrawn).hint("rebalance").write.mode("overwrite").parquet(f"{output}/log/batch_id={batch_id}")
         for df in (new, periods, touched, found, known):
             df.unpersist()
 

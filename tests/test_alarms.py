@@ -79,3 +79,16 @@ def test_a_late_switch_withdraws_an_alarm(spark):
     assert spark.read.parquet(output + "/log").count() == 1
     assert run([], [switch(15, True, 4)]) == set()
     assert sorted(r.active for r in spark.read.parquet(output + "/log").collect()) == [False, True]
+
+
+def test_alarms_are_not_computed_in_one_task(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fixes = spark.createDataFrame([("A", _at(10 * k), 60.0 + k / 10, 5.0, _at(k), k) for k in range(3)], VEHICLE_TELEMETRY)
+    fixes.write.parquet(base + "/fixes")
+    spark.createDataFrame([("A", _at(0), False, _at(0), 1)], VEHICLE_IGNITION).write.parquet(base + "/switches")
+
+    def one_task(*_):
+        raise AssertionError("a coalesce also takes the joins before it into its few tasks")
+
+    monkeypatch.setattr(type(fixes), "coalesce", one_task)
+    assert run_moved_engine_off(spark, base + "/fixes", base + "/switches", base + "/output", base + "/checkpoint").count() == 1
