@@ -96,10 +96,10 @@ def dwell_table(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def run_cell_dwell(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
+def run_cell_dwell(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
     """Keep per-vehicle, per-cell dwell current as fixes arrive, late ones included."""
     use_utc(spark)
-    writer = arrivals(spark, landing, VEHICLE_TELEMETRY).writeStream.foreachBatch(_dwell_batch(output))
+    writer = arrivals(spark, landing, VEHICLE_TELEMETRY, files_per_batch).writeStream.foreachBatch(_dwell_batch(output))
     _drain(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return dwell_table(spark, output)
 
@@ -176,9 +176,9 @@ def power_table(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/power").join(newest, on=[*HOME_DAY, "batch_id"]).select("home_id", "seq", "ts", "raw_kw", "p_kw")
 
 
-def run_power(spark: SparkSession, landing: str, output: str, checkpoint: str, max_step: float = MAX_STEP_KW) -> DataFrame:
+def run_power(spark: SparkSession, landing: str, output: str, checkpoint: str, max_step: float = MAX_STEP_KW, files_per_batch: int | None = 1) -> DataFrame:
     """Keep spike-held power current as readings arrive, recomputing what late readings change."""
     use_utc(spark)
-    writer = arrivals(spark, landing, METER_READINGS).writeStream.foreachBatch(_power_batch(output, max_step))
+    writer = arrivals(spark, landing, METER_READINGS, files_per_batch).writeStream.foreachBatch(_power_batch(output, max_step))
     _drain(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return power_table(spark, output)

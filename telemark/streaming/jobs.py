@@ -24,9 +24,10 @@ from telemark.session import path_exists, use_utc
 LATENESS_HOURS = 2
 
 
-def arrivals(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A stream over Parquet files dropped into ``landing``, oldest file first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def arrivals(spark: SparkSession, landing: str, schema, files_per_batch: int | None = 1) -> DataFrame:
+    """A stream over Parquet files dropped into ``landing``, oldest file first; without a limit, a batch takes all that have arrived."""
+    reader = spark.readStream.schema(schema)
+    return (reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)).parquet(landing)
 
 
 def _drain(query: StreamingQuery) -> None:
@@ -41,7 +42,7 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def start_ingest_telemetry(
     spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Append arriving fixes to the curated table and invalid ones to the quarantine.
 
@@ -71,9 +72,9 @@ def start_ingest_telemetry(
     return _trigger(raw.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
-def run_ingest_telemetry(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
+def run_ingest_telemetry(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
     """Drain arrived fixes into the curated table; return the curated table."""
-    _drain(start_ingest_telemetry(spark, landing, output, checkpoint))
+    _drain(start_ingest_telemetry(spark, landing, output, checkpoint, files_per_batch=files_per_batch))
     from telemark.plans.ingest import CURATED_TELEMETRY
 
     return spark.read.schema(CURATED_TELEMETRY).parquet(output + "/table").select(*[f.name for f in CURATED_TELEMETRY.fields])
@@ -89,14 +90,14 @@ def _complete(agg: DataFrame, output: str, checkpoint: str, available_now: bool,
     return _trigger(writer, available_now, interval).start()
 
 
-def run_latest_totals(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
+def run_latest_totals(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
     """Per home: first and last reading time and the lifetime total of the last reading.
 
     State is one row per home; a late reading never displaces a later one,
     as the maximum is taken over (ts, seq).
     """
     use_utc(spark)
-    rows = arrivals(spark, landing, METER_READINGS).filter(F.col("ts").isNotNull())
+    rows = arrivals(spark, landing, METER_READINGS, files_per_batch).filter(F.col("ts").isNotNull())
     agg = rows.groupBy("home_id").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
@@ -109,10 +110,10 @@ def run_latest_totals(spark: SparkSession, landing: str, output: str, checkpoint
     ).withColumn("latest_total_text", grouped_whole(F.col("latest_total")))
 
 
-def run_day_counts(spark: SparkSession, landing: str, output: str, checkpoint: str, tz: str = DEFAULT_TZ) -> DataFrame:
+def run_day_counts(spark: SparkSession, landing: str, output: str, checkpoint: str, tz: str = DEFAULT_TZ, files_per_batch: int | None = 1) -> DataFrame:
     """Frames per camera and local day, from frame metadata only."""
     use_utc(spark)
-    frames = arrivals(spark, landing, IMAGES).select("source", "timestamp").filter(valid_epoch(F.col("timestamp")))
+    frames = arrivals(spark, landing, IMAGES, files_per_batch).select("source", "timestamp").filter(valid_epoch(F.col("timestamp")))
     agg = frames.groupBy("source", local_date(epoch_instant(F.col("timestamp")), tz).alias("day_local")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -120,10 +121,10 @@ def run_day_counts(spark: SparkSession, landing: str, output: str, checkpoint: s
     return spark.read.parquet(output).select("source", "day_local", "n")
 
 
-def run_last_position(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
+def run_last_position(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
     """Latest valid position per vehicle; a late fix wins only if later by (reading_ts, seq)."""
     use_utc(spark)
-    fixes = arrivals(spark, landing, VEHICLE_TELEMETRY).filter(valid_fix())
+    fixes = arrivals(spark, landing, VEHICLE_TELEMETRY, files_per_batch).filter(valid_fix())
     agg = fixes.groupBy("vin").agg(F.max(F.struct("reading_ts", "seq", "latitude", "longitude")).alias("p"))
     _drain(_complete(agg, output, checkpoint, True, "1 minute"))
     return spark.read.parquet(output).select("vin", "p.reading_ts", "p.latitude", "p.longitude", "p.seq")
@@ -167,18 +168,20 @@ def _hourly_batch(output: str, lateness_hours: int):
 
 
 def run_hourly_fixes_watermarked(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, lateness_hours: int = LATENESS_HOURS
+    spark: SparkSession, landing: str, output: str, checkpoint: str, lateness_hours: int = LATENESS_HOURS,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Valid fixes per vehicle and UTC hour with a lateness limit; later rows set aside.
 
     Rows are judged in arrival order (received_at, then seq): a fix is late
     when its reading time is more than ``lateness_hours`` before the greatest
-    reading time of the valid rows that arrived before it. Every batch writes
+    reading time of the valid rows that arrived before it. So a batch must hold
+    all files that share a span of arrival times. Every batch writes
     its counts, late rows and watermark under its batch id, so a replayed
     batch overwrites its own output.
     """
     use_utc(spark)
-    source = arrivals(spark, landing, VEHICLE_TELEMETRY)
+    source = arrivals(spark, landing, VEHICLE_TELEMETRY, files_per_batch)
     writer = source.writeStream.foreachBatch(_hourly_batch(output, lateness_hours)).option("checkpointLocation", checkpoint)
     _drain(writer.trigger(availableNow=True).start())
     return hourly_fix_counts(spark, output, lateness_hours=lateness_hours)

@@ -110,6 +110,17 @@ def test_watermarked_counts_set_late_rows_aside(spark):
     assert [r.seq for r in late] == [3]
 
 
+def test_files_that_share_their_arrival_times_are_judged_as_one_batch(spark):
+    # The late row lands in the first file, the row that makes it late in the second.
+    rows = [("v", _at(100), 60.0, 5.0, _at(302), 3), ("v", _at(300), 60.0, 5.0, _at(301), 2), ("v", _at(310), 60.0, 5.0, _at(303), 4)]
+    landing, output, checkpoint = _dirs()
+    for row in rows:
+        spark.createDataFrame([row], VEHICLE_TELEMETRY).coalesce(1).write.mode("append").parquet(landing)
+    got = jobs.run_hourly_fixes_watermarked(spark, landing, output, checkpoint, files_per_batch=None)
+    assert sum(r.n for r in got.collect()) == 2
+    assert [r.seq for r in spark.read.parquet(output + "/late").collect()] == [3]
+
+
 def test_fixes_that_land_hours_out_of_order_are_stored_once(spark):
     landing, output, checkpoint = _dirs()
     fix = lambda seq, arrival: ("v1", _at(seq), 60.0, 5.0, _at(arrival), seq)
