@@ -219,8 +219,13 @@ def _exact_counts(sent, longest: int) -> Callable[[Iterator[pa.RecordBatch]], It
                 tally.add(language[block.first_row :][row], lambda k: (here[row[k]], 0, b""))
                 for size, first, codes in every:
                     index = codes >> np.uint64(64 - FILTER_BITS)
-                    kept = np.flatnonzero(marked[index >> np.uint64(3)] >> (index & np.uint64(7)).astype(np.uint8) & 1)
+                    fits = (marked[index >> np.uint64(3)] >> (index & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    if size > 1:  # a phrase is never more frequent than its parts, so these must have passed too
+                        fits &= passed[first] & passed[first + 1]
+                    kept = np.flatnonzero(fits)
                     first = first[kept]
+                    passed = np.zeros(len(row), bool)
+                    passed[first] = True
 
                     def spelled(k: int) -> tuple[str, int, bytes]:
                         text = data[found.start[first[k]] : found.end[first[k] + size - 1]].tobytes()

@@ -6,10 +6,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from telemark.llm.phrases import Summary, collocations, frequent_phrases
+from telemark.llm.phrases import FILTER_BITS, Summary, _exact_counts, _languages, _phrases, collocations, frequent_phrases
+from telemark.llm.units import blocks
 
 
 def plain(rows, longest, least, top, inside):
@@ -85,3 +89,13 @@ def test_summaries_never_lose_a_frequent_phrase():
 def test_totals_count_every_word(spark):
     rows = frequent_phrases(spark.createDataFrame([("a b. c", "en"), ("d", None)], "text string, lang string")).collect()
     assert sorted(map(tuple, rows)) == [("en", 0, "", 3), ("und", 0, "", 1)]
+
+
+def test_a_phrase_with_a_rare_word_is_not_counted():
+    names, texts = pa.array(["en"]), pa.array(["a b c"])
+    words = next(_phrases(next(iter(blocks(texts))), _languages(names), 1)[2])[2]
+    marked = np.full(1 << FILTER_BITS - 3, 255, np.uint8)
+    rare = int(words[2] >> np.uint64(64 - FILTER_BITS))
+    marked[rare >> 3] ^= 1 << (rare & 7)
+    counted = _exact_counts(SimpleNamespace(value=marked), 3)(iter([pa.RecordBatch.from_arrays([names, texts], ["lang", "text"])]))
+    assert {row["phrase"] for batch in counted for row in batch.to_pylist()} == {"", "a", "b", "a b"}
