@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemark.llm.batches import tidy
-from telemark.llm.units import Block, Words, blocks, grams, mix, words
+from telemark.llm.units import Block, Words, blocks, grams, mix, spread, words
 from telemark.session import Scratch
 
 #: Words of the longest phrase.
@@ -182,61 +182,75 @@ class Tally:
     def __init__(self) -> None:
         self.codes, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.counts = np.zeros(0, np.int64)
-        self.rows: list[tuple[str, int, bytes]] = []
+        self.rows: list[list[pa.Array]] = []
 
-    def add(self, codes: np.ndarray, row: Callable[[int], tuple[str, int, bytes]]) -> None:
-        """Count the codes; ``row`` gives what to keep of a new one from its place among them."""
+    def add(self, codes: np.ndarray, rows: Callable[[np.ndarray], list[pa.Array]]) -> None:
+        """Count the codes; ``rows`` gives what to keep of new ones from their places among them."""
         codes, place, counts = np.unique(codes, return_index=True, return_counts=True)
         at = np.searchsorted(self.codes, codes)
         known = at < len(self.codes)
         known[known] = self.codes[at[known]] == codes[known]
         self.counts[self.number[at[known]]] += counts[known]
-        fresh = np.arange(len(self.rows), len(self.rows) + int((~known).sum()))
-        self.rows += map(row, place[~known].tolist())
+        fresh = np.arange(len(self.counts), len(self.counts) + int((~known).sum()))
+        self.rows.append(rows(place[~known]))
         self.counts = np.append(self.counts, counts[~known])
         self.codes = np.insert(self.codes, at[~known], codes[~known])
         self.number = np.insert(self.number, at[~known], fresh)
 
-    def batch(self) -> pa.RecordBatch:
-        lang, size, phrase = zip(*self.rows)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang), pa.array(size, pa.int32()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(self.counts)], COUNTED)
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for rows in self.rows:
+            counts = self.counts[done : done + len(rows[0])]
+            done += len(counts)
+            if len(counts):
+                yield pa.RecordBatch.from_arrays([*rows, pa.array(counts)], COUNTED)
 
 
 COUNTED = ["lang", "size", "phrase", "n"]
 
 
+def _spelled(block: Block, found: Words, first: np.ndarray, size: np.ndarray) -> pa.Array:
+    """The phrases of ``size`` words from each first word on: A to Z in lower case, one space between words."""
+    inside, until = spread(first, size), np.cumsum(size)
+    length = found.end[inside] - found.start[inside] + 1
+    last = until[size > 0] - 1
+    length[last] -= 1
+    data, ends = block.data[spread(found.start[inside], length)], np.cumsum(length)
+    data[np.delete(ends, last) - 1] = 0x20
+    data[(data >= 0x41) & (data <= 0x5A)] += 0x20
+    offsets = np.append(0, ends)[np.append(0, until)].astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def _exact_counts(sent, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the phrases that the bitmap lets through, and as phrases of no words all words of each language."""
+    """Count the phrases that the bitmap lets through, and as phrases of no words all words of each language.
+
+    A task sends a phrase once, not once for each of its blocks, unless it meets more than ``HELD`` phrases.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked, tally = sent.value, Tally()
         for batch in batches:
-            names, language = batch.column(0).to_pylist(), _languages(batch.column(0))
+            names, language = batch.column(0), _languages(batch.column(0))
             for block in blocks(batch.column(1)):
                 found, row, every = _phrases(block, language[block.first_row :], longest)
-                here, data = names[block.first_row :], block.data
-                tally.add(language[block.first_row :][row], lambda k: (here[row[k]], 0, b""))
+                firsts, counted = [np.arange(len(row))], [language[block.first_row :][row]]
                 for size, first, codes in every:
                     index = codes >> np.uint64(64 - FILTER_BITS)
                     fits = (marked[index >> np.uint64(3)] >> (index & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                     if size > 1:  # a phrase is never more frequent than its parts, so these must have passed too
                         fits &= passed[first] & passed[first + 1]
-                    kept = np.flatnonzero(fits)
-                    first = first[kept]
                     passed = np.zeros(len(row), bool)
-                    passed[first] = True
-
-                    def spelled(k: int) -> tuple[str, int, bytes]:
-                        text = data[found.start[first[k]] : found.end[first[k] + size - 1]].tobytes()
-                        return here[row[first[k]]], size, b" ".join(text.lower().split())
-
-                    tally.add(codes[kept], spelled)
-                if len(tally.rows) > HELD // 4:
-                    yield tally.batch()
+                    passed[first[fits]] = True
+                    firsts.append(first[fits])
+                    counted.append(codes[fits])
+                sizes, first = np.repeat(np.arange(longest + 1), list(map(len, firsts))), np.concatenate(firsts)
+                tally.add(np.concatenate(counted), lambda k: [
+                    names.take(pa.array(block.first_row + row[first[k]])), pa.array(sizes[k], pa.int32()), _spelled(block, found, first[k], sizes[k])])
+                if len(tally.codes) > HELD:
+                    yield from tally.batches()
                     tally = Tally()
-        if tally.rows:
-            yield tally.batch()
+        yield from tally.batches()
 
     return tidy(run)
 

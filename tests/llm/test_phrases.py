@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from telemark.llm import phrases
 from telemark.llm.phrases import FILTER_BITS, Summary, _exact_counts, _languages, _phrases, collocations, frequent_phrases
 from telemark.llm.units import blocks
 
@@ -99,3 +100,12 @@ def test_a_phrase_with_a_rare_word_is_not_counted():
     marked[rare >> 3] ^= 1 << (rare & 7)
     counted = _exact_counts(SimpleNamespace(value=marked), 3)(iter([pa.RecordBatch.from_arrays([names, texts], ["lang", "text"])]))
     assert {row["phrase"] for batch in counted for row in batch.to_pylist()} == {"", "a", "b", "a b"}
+
+
+def test_a_task_sends_each_phrase_once(monkeypatch):
+    monkeypatch.setattr(phrases, "HELD", 12)
+    marked = np.full(1 << FILTER_BITS - 3, 255, np.uint8)
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array(["A  b\tÉ d"])], ["lang", "text"])
+    counted = [row for out in _exact_counts(SimpleNamespace(value=marked), 3)(iter([batch] * 5)) for row in out.to_pylist()]
+    assert {row["phrase"]: row["n"] for row in counted} == {"": 20} | dict.fromkeys(["a", "b", "É", "d", "a b", "b É", "É d", "a b É", "b É d"], 5)
+    assert len(counted) == 10
